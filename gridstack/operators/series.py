@@ -78,12 +78,11 @@ def with_previous(df: DataFrame, keys: Sequence[str], ts: str = "ts", carry: Seq
     link = last.select(
         *keys, CHUNK, F.lag("_last").over(Window.partitionBy(*keys).orderBy(CHUNK)).alias("_link")
     )
-    d = d.join(link, [*keys, CHUNK], "left")
-    first = F.col(f"prev_{ts}").isNull()
-    d = d.withColumn(f"prev_{ts}", F.when(first, F.col(f"_link.{ts}")).otherwise(F.col(f"prev_{ts}")))
-    for c in carry:
+    d = d.join(link, [*keys, CHUNK], "left").withColumn("_first", F.col(f"prev_{ts}").isNull())
+    first = F.col("_first")
+    for c in [*carry, ts]:
         d = d.withColumn(f"prev_{c}", F.when(first, F.col(f"_link.{c}")).otherwise(F.col(f"prev_{c}")))
-    return d.drop("_link", CHUNK)
+    return d.drop("_link", "_first", CHUNK)
 
 
 def exponential_smoothing(s: DataFrame, value: str, alpha: float, keys: Sequence[str] = ("country_code",)) -> DataFrame:
