@@ -108,3 +108,44 @@ def read_published(
         if has_day:
             df = df.where(F.col(DAY_COLUMN) <= F.to_date(hi))
     return df
+
+
+RELEASES = "_releases"
+
+
+def publish_release(spark: SparkSession, root: str, tables: dict[str, tuple[DataFrame, str | None, Sequence[str]]]) -> str:
+    """Publish several tables as one release; readers switch all at once.
+
+    Every table is written as a new version first; only when all succeeded is
+    a small manifest (name -> version path) written under ``_releases``.
+    Readers resolve names through the newest complete manifest, so a stopped
+    or failed refresh leaves the previous release fully readable, and a
+    restart simply builds a new release from scratch.
+    """
+    paths = {name: publish(df, root, name, part, sort) for name, (df, part, sort) in tables.items()}
+    return write_release(spark, root, paths)
+
+
+def write_release(spark: SparkSession, root: str, paths: dict[str, str]) -> str:
+    """Write the manifest that makes already-written versions one release."""
+    manifest = spark.createDataFrame(sorted(paths.items()), "name string, path string")
+    release = f"{root.rstrip('/')}/{RELEASES}/{_version_name()}"
+    manifest.coalesce(1).write.json(release)
+    return release
+
+
+def newest_release(spark: SparkSession, root: str) -> dict[str, str]:
+    """Name -> version path of the newest complete release (empty if none)."""
+    found = versions(spark, root, RELEASES)
+    if not found:
+        return {}
+    rows = spark.read.schema("name string, path string").json(found[-1]).collect()
+    return {r["name"]: r["path"] for r in rows}
+
+
+def read_release_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read table ``name`` as of the newest complete release."""
+    paths = newest_release(spark, root)
+    if name not in paths:
+        raise FileNotFoundError(f"table {name!r} is not in the newest release under {root}")
+    return spark.read.parquet(paths[name])
