@@ -67,31 +67,74 @@ def measure_name(feed_name: str, label: Column | str = "label", metric: Column |
     return expr
 
 
-def known_measure(feed_col: Column | str = "feed") -> Column:
-    """The measure of a reading whose feed is given per row (NULL if unknown)."""
-    fc = F.col(feed_col) if isinstance(feed_col, str) else feed_col
-    expr = None
-    for name in FEED_ORDER:
-        m = measure_name(name)
-        expr = F.when(fc == name, m) if expr is None else expr.when(fc == name, m)
-    return expr
-
-
 def unit_path_columns(logical_date: Column | str = "logical_date") -> list[Column]:
     d = F.col(logical_date) if isinstance(logical_date, str) else logical_date
     return [F.year(d).alias("year"), F.month(d).alias("month"), F.dayofmonth(d).alias("day")]
 
 
-def landing_rows(unit_readings: DataFrame, feed_name: str) -> DataFrame:
+LOOKUP_MAX_ROWS = 100_000
+
+
+def small_lookup(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
+    """Cache a lookup table and broadcast it only if its measured size allows.
+
+    The row count is checked first; a lookup above ``max_rows`` is joined
+    with an ordinary shuffle join instead.
+    """
+    df = df.cache()
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def label_map(readings: DataFrame, feeds: Iterable[str] | None = None) -> DataFrame:
+    """(feed, label, metric, measure) for each distinct response label naming a measure.
+
+    Label normalisation and snake-casing use regular expressions; running
+    them once per distinct (label, metric) instead of once per reading keeps
+    them off the hot path.  The distinct pairs come from a two-column scan
+    with a map-side partial aggregation.
+    """
+    pairs = readings.select("label", "metric").distinct()
+    parts = [
+        pairs.select(F.lit(name).alias("feed"), "label", "metric", measure_name(name).alias("measure"))
+        for name in (list(feeds) if feeds is not None else list(FEED_ORDER))
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.where(F.col("measure").isNotNull())
+
+
+def label_norms(readings: DataFrame) -> DataFrame:
+    """Lookup of each distinct stored label to its normal form (see ``label_map``)."""
+    labels = readings.select("label").distinct()
+    return small_lookup(labels.select(F.col("label").alias("_l"), normalize_label("label").alias("label_norm")))
+
+
+def with_measure(unit_readings: DataFrame, labels: DataFrame) -> DataFrame:
+    """Attach ``_m``, the measure each reading fills (readings naming none drop out)."""
+    lk = small_lookup(labels.select(F.col("feed").alias("_f"), F.col("label").alias("_l"), F.col("metric").alias("_mt"), F.col("measure").alias("_m")))
+    cond = (
+        (unit_readings["feed"] == lk["_f"])
+        & (unit_readings["label"] == lk["_l"])
+        & unit_readings["metric"].eqNullSafe(lk["_mt"])
+    )
+    return unit_readings.join(lk, cond).drop("_f", "_l", "_mt")
+
+
+def landing_rows(unit_readings: DataFrame, feed_name: str, labels: DataFrame | None = None) -> DataFrame:
     """Pivot one feed's winning readings to landing rows.
 
     One row per (unit, ts) that has at least one reading naming a measure;
     each measure is the largest non-null, non-NaN value, else NULL.  A null
     ``ts`` forms one group.  Rows outside the request window are kept.
+    ``labels`` is the feed's ``label_map``; without it the map is derived
+    from ``unit_readings`` itself.
     """
     f = get_feed(feed_name)
-    r = unit_readings.where(F.col("feed") == feed_name) if "feed" in unit_readings.columns else unit_readings
-    r = r.withColumn("_m", measure_name(feed_name)).where(F.col("_m").isNotNull())
+    r = unit_readings.where(F.col("feed") == feed_name)
+    if labels is None:
+        labels = label_map(r, [feed_name])
+    r = with_measure(r, labels.where(F.col("feed") == feed_name))
     v = nan_to_null("value")
     aggs = [F.max(F.when(F.col("_m") == m, v)).alias(m) for m in f.measures]
     g = r.groupBy("country_code", "logical_date", "ts").agg(*aggs)
@@ -115,12 +158,28 @@ def unknown_labels(fetches: DataFrame, readings: DataFrame) -> DataFrame:
     """Readings whose label names no measure of their feed, grouped by label.
 
     One row per (feed, normalised label, metric) with every reading row
-    counted and the number of distinct fetches carrying it.
+    counted and the number of distinct fetches carrying it.  Rows are first
+    counted per (feed, label as stored, metric, fetch); the regular
+    expressions then run on those few groups only.
     """
     f = unique_fetches(fetches).select("fetch_id", "feed")
-    r = readings.join(f, "fetch_id").withColumn("_m", known_measure("feed")).where(F.col("_m").isNull())
-    return r.groupBy("feed", normalize_label("label").alias("label_norm"), "metric").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.countDistinct("fetch_id").alias("n_fetches")
+    per_fetch = (
+        readings.select("fetch_id", "label", "metric")
+        .join(f, "fetch_id")
+        .groupBy("feed", "label", "metric", "fetch_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    known = label_map(readings).select(
+        F.col("feed").alias("_f"), F.col("label").alias("_l"), F.col("metric").alias("_mt"), F.lit(True).alias("_known")
+    )
+    lk = small_lookup(known)
+    joined = per_fetch.join(
+        lk,
+        (per_fetch["feed"] == lk["_f"]) & (per_fetch["label"] == lk["_l"]) & per_fetch["metric"].eqNullSafe(lk["_mt"]),
+        "left",
+    ).where(F.col("_known").isNull())
+    return joined.groupBy("feed", normalize_label("label").alias("label_norm"), "metric").agg(
+        F.sum("_n").alias("n_rows"), F.countDistinct("fetch_id").alias("n_fetches")
     )
 
 

@@ -16,7 +16,7 @@ from gridstack.feeds import ACTUAL_LOAD
 from gridstack.operators import ingest as ing
 from gridstack.plans.common import DEFAULT_AS_OF_DATE
 from gridstack.sources import catalog
-from gridstack.sources.landing import landing_columns, read_landing, write_landing
+from gridstack.sources.landing import landed_units, landing_columns, read_landing, write_landing
 from gridstack.sources.tables import read_feed, read_fetches, read_readings
 
 RETENTION_DAYS = 30
@@ -24,7 +24,8 @@ RETENTION_DAYS = 30
 
 def _laid_out(spark: SparkSession, data_dir: str, feed_name: str) -> str:
     root = session.work_dir(spark, "landing")
-    write_landing(read_feed(spark, data_dir, feed_name), root, feed_name)
+    table = read_feed(spark, data_dir, feed_name)
+    write_landing(table, root, feed_name, landed_units(table).count())
     return root
 
 
@@ -42,8 +43,11 @@ def landing_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     replace their old rows completely and every other unit stays as it was.
     """
     root = _laid_out(spark, data_dir, ACTUAL_LOAD.name)
-    resolved = ing.winning_readings(read_fetches(spark, data_dir), read_readings(spark, data_dir), [ACTUAL_LOAD.name])
-    write_landing(ing.landing_rows(resolved, ACTUAL_LOAD.name), root, ACTUAL_LOAD.name)
+    fetches, readings = read_fetches(spark, data_dir), read_readings(spark, data_dir)
+    resolved = ing.winning_readings(fetches, readings, [ACTUAL_LOAD.name])
+    units = ing.winners(fetches, [ACTUAL_LOAD.name]).count()
+    labels = ing.label_map(readings, [ACTUAL_LOAD.name])
+    write_landing(ing.landing_rows(resolved, ACTUAL_LOAD.name, labels), root, ACTUAL_LOAD.name, units)
     return read_landing(spark, root, ACTUAL_LOAD.name)
 
 
