@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from gridstack.feeds import FEED_ORDER, FEEDS, feed as get_feed
 from gridstack.functions import nan_to_null, normalize_label, snake, utc_midnight
+from gridstack.operators.joins import small_lookup
 
 UNIT = ("feed", "country_code", "logical_date")
 
@@ -72,19 +73,6 @@ def unit_path_columns(logical_date: Column | str = "logical_date") -> list[Colum
     return [F.year(d).alias("year"), F.month(d).alias("month"), F.dayofmonth(d).alias("day")]
 
 
-LOOKUP_MAX_ROWS = 100_000
-
-
-def small_lookup(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
-    """Cache a lookup table and broadcast it only if its measured size allows.
-
-    The row count is checked first; a lookup above ``max_rows`` is joined
-    with an ordinary shuffle join instead.
-    """
-    df = df.cache()
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def label_map(readings: DataFrame, feeds: Iterable[str] | None = None) -> DataFrame:
     """(feed, label, metric, measure) for each distinct response label naming a measure.
 

@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+LOOKUP_MAX_ROWS = 100_000
+
+
+def small_lookup(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
+    """Cache a lookup table and broadcast it only if its measured size allows.
+
+    Per-zone tables (one row per zone or per zone and hour) are joined back
+    on the zone alone; as a shuffle join that would send a hot zone's rows to
+    one task.  The row count is checked first: up to ``max_rows`` the table is
+    broadcast, above it an ordinary shuffle join is used.
+    """
+    df = df.cache()
+    return F.broadcast(df) if df.count() <= max_rows else df
