@@ -125,7 +125,10 @@ def landing_rows(unit_readings: DataFrame, feed_name: str, labels: DataFrame | N
     r = with_measure(r, labels.where(F.col("feed") == feed_name))
     v = nan_to_null("value")
     aggs = [F.max(F.when(F.col("_m") == m, v)).alias(m) for m in f.measures]
-    g = r.groupBy("country_code", "logical_date", "ts").agg(*aggs)
+    # A unit has exactly one winning fetch, so grouping by the fetch as well
+    # changes nothing in the result but lets the aggregate reuse the join's
+    # partitioning on fetch_id instead of shuffling the readings again.
+    g = r.groupBy("fetch_id", "country_code", "logical_date", "ts").agg(*aggs)
     return g.select("ts", "country_code", *f.measures, *unit_path_columns())
 
 
