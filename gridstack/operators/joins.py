@@ -9,12 +9,17 @@ LOOKUP_MAX_ROWS = 100_000
 
 
 def small_lookup(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
-    """Cache a lookup table and broadcast it only if its measured size allows.
+    """Broadcast a lookup table only when its measured size allows.
 
-    Per-zone tables (one row per zone or per zone and hour) are joined back
+    Per-zone tables (one row per zone, or per zone and hour) are joined back
     on the zone alone; as a shuffle join that would send a hot zone's rows to
-    one task.  The row count is checked first: up to ``max_rows`` the table is
-    broadcast, above it an ordinary shuffle join is used.
+    one task.  The table is computed once with a bounded fetch of
+    ``max_rows + 1`` rows: when it fits, it is rebuilt as a local relation
+    and broadcast (nothing is cached, so long sessions do not accumulate
+    cached plans); when it does not, the original table is returned and an
+    ordinary shuffle join is used for all of its rows.
     """
-    df = df.cache()
-    return F.broadcast(df) if df.count() <= max_rows else df
+    rows = df.take(max_rows + 1)
+    if len(rows) > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
