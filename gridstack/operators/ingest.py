@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gridstack.feeds import FEED_ORDER, FEEDS, feed as get_feed
 from gridstack.functions import nan_to_null, normalize_label, snake, utc_midnight
-from gridstack.operators.joins import small_lookup
+from gridstack.operators.joins import bounded_local, small_lookup
 
 UNIT = ("feed", "country_code", "logical_date")
 
@@ -81,7 +81,7 @@ def label_map(readings: DataFrame, feeds: Iterable[str] | None = None) -> DataFr
     them off the hot path.  The distinct pairs come from a two-column scan
     with a map-side partial aggregation.
     """
-    pairs = readings.select("label", "metric").distinct()
+    pairs, _ = bounded_local(readings.select("label", "metric").distinct())
     parts = [
         pairs.select(F.lit(name).alias("feed"), "label", "metric", measure_name(name).alias("measure"))
         for name in (list(feeds) if feeds is not None else list(FEED_ORDER))
@@ -94,7 +94,7 @@ def label_map(readings: DataFrame, feeds: Iterable[str] | None = None) -> DataFr
 
 def label_norms(readings: DataFrame) -> DataFrame:
     """Lookup of each distinct stored label to its normal form (see ``label_map``)."""
-    labels = readings.select("label").distinct()
+    labels, _ = bounded_local(readings.select("label").distinct())
     return small_lookup(labels.select(F.col("label").alias("_l"), normalize_label("label").alias("label_norm")))
 
 

@@ -8,18 +8,28 @@ from pyspark.sql import functions as F
 LOOKUP_MAX_ROWS = 100_000
 
 
+def bounded_local(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """Compute ``df`` once; if it has at most ``max_rows`` rows, return it as a
+    local relation (``True``), else return it unchanged (``False``).
+
+    The check fetches at most ``max_rows + 1`` rows.  A local relation is a
+    fixed input for later plans: the optimizer cannot push expressions
+    evaluated on it back into the large scan it came from, and nothing is
+    cached, so long sessions do not accumulate cached plans.
+    """
+    rows = df.take(max_rows + 1)
+    if len(rows) > max_rows:
+        return df, False
+    return df.sparkSession.createDataFrame(rows, df.schema), True
+
+
 def small_lookup(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
     """Broadcast a lookup table only when its measured size allows.
 
     Per-zone tables (one row per zone, or per zone and hour) are joined back
     on the zone alone; as a shuffle join that would send a hot zone's rows to
-    one task.  The table is computed once with a bounded fetch of
-    ``max_rows + 1`` rows: when it fits, it is rebuilt as a local relation
-    and broadcast (nothing is cached, so long sessions do not accumulate
-    cached plans); when it does not, the original table is returned and an
+    one task.  Up to ``max_rows`` rows the table is broadcast; above that an
     ordinary shuffle join is used for all of its rows.
     """
-    rows = df.take(max_rows + 1)
-    if len(rows) > max_rows:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+    local, small = bounded_local(df, max_rows)
+    return F.broadcast(local) if small else local
