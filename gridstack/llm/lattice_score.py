@@ -187,18 +187,20 @@ def lattice_scores(docs: DataFrame, learn: Column, model_path: str | None = None
 
     scored = stored(vocabulary.mapInPandas(score, "word binary, n long, base double, score double"), "scored-words")
     frequent = scored.orderBy(F.desc("n"), "word").limit(FREQUENT)
-    known = {row[0]: (row[1] > 0, row[2], row[3]) for row in ((bytes(r[0]), *r[1:]) for r in frequent.toLocalIterator())}
+    rows = [(bytes(row[0]), *row[1:]) for row in frequent.toLocalIterator()]
+    place = {row[0]: i for i, row in enumerate(rows)}
+    # The last line stands for words that aren't frequent.
+    values = np.array([*((float(n > 0), base, score) for _, n, base, score in rows), (0.0, 0.0, 0.0)])
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text in batch.pop("text"):
-                words = Counter((text or "").encode().lower().split())
-                rest = [word for word in words if word not in known]
-                times = [words.pop(word) for word in rest]
-                found = [(n, *known[word]) for word, n in words.items()]
-                sums = [sum(n * x[k] for n, *x in found) for k in range(3)]
-                rows.append((sum(times) + sum(n for n, *_ in found) + 1, sums[0] + (ends > 0), sums[1] + end, sums[2] + end, rest, times))
+                words = (text or "").encode().lower().split()
+                places = np.array([place.get(word, -1) for word in words], np.int64)
+                rest = Counter([words[i] for i in np.flatnonzero(places < 0)])
+                known, base, score = values[places].sum(axis=0)
+                rows.append((len(words) + 1, int(known) + (ends > 0), base + end, score + end, [*rest], [*rest.values()]))
             columns = ["n_tokens", "n_known", "base", "score", "words", "times"]
             yield pd.concat([batch.reset_index(drop=True), pd.DataFrame(rows, columns=columns)], axis=1)
 
