@@ -46,6 +46,15 @@ def _bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
     return tops, differences + differences // 16 + 6
 
 
+@lru_cache(maxsize=4)
+def _small_tops(percent: int) -> np.ndarray:
+    """Upper sizes of the bands of sets that are looked up by single shingles."""
+    tops = [1]
+    while tops[-1] * percent <= SMALL * 100:
+        tops.append(max(tops[-1] + 1, -(-tops[-1] * 100 // percent)))
+    return np.array(tops)
+
+
 def list_keys(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the inverted lists that each set is in, and how many each has."""
     found: list[tuple[np.ndarray, np.ndarray]] = []
@@ -53,7 +62,10 @@ def list_keys(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.n
     rank = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     prefix = sizes - -(-sizes * percent // 100) + 1
     small = (sizes * percent <= SMALL * 100)[owner] & (rank < prefix[owner])
-    found.append((owner[small], hashes[small]))
+    # Only sets of similar size share a band, so others never meet in a list.
+    band = np.searchsorted(_small_tops(percent), sizes)[owner[small]]
+    for step in (0, 1):
+        found.append((owner[small], mixed(hashes[small] + mixed((band + step).astype(np.uint64)))))
     large = np.flatnonzero(sizes > SMALL)
     if len(large):
         tops, parts = _bands(percent, int(sizes.max()))
@@ -129,18 +141,23 @@ def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int, label:
     sides = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
     sides = sides.join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
 
-    def sets(texts: pd.Series) -> Iterator[np.ndarray]:
-        for _, hashes, sizes in shingle_sets(texts.tolist(), width):
-            yield from np.split(hashes, np.cumsum(sizes)[:-1])
+    def sets(batch: pd.DataFrame, node: str, text: str) -> dict[int, np.ndarray]:
+        """The shingles of each distinct node of a batch."""
+        once = batch.drop_duplicates(node)
+        found = (part for _, hashes, sizes in shingle_sets(once[text].tolist(), width) for part in np.split(hashes, np.cumsum(sizes)[:-1]))
+        return dict(zip(once[node], found))
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            kept = []
-            for left, right in zip(sets(batch["left"]), sets(batch["right"])):
-                short, long = sorted((left, right), key=len)
-                at = np.minimum(np.searchsorted(long, short), max(len(long) - 1, 0))
-                common = int((long[at] == short).sum()) if len(short) else 0
-                kept.append(common > 0 and 100 * common >= percent * (len(left) + len(right) - common))
+            kept, left, right = [], sets(batch, "a", "left"), sets(batch, "b", "right")
+            for a, b in zip(batch["a"], batch["b"]):
+                short, long = sorted((left[a], right[b]), key=len)
+                if 100 * len(short) < percent * len(long) or not len(short):
+                    kept.append(False)
+                    continue
+                at = np.minimum(np.searchsorted(long, short), len(long) - 1)
+                common = int((long[at] == short).sum())
+                kept.append(100 * common >= percent * (len(short) + len(long) - common))
             yield batch.loc[kept, ["a", "b"]]
 
     return stored(sides.select("a", "b", "left", "right").mapInPandas(check, "a long, b long"), f"{label}-links")
