@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridstack.llm.pieces import REMEMBERED, encoder, marked_words, model_bytes
+from gridstack.llm.pieces import REMEMBERED, ROWS, encoder, marked_words, model_bytes
 
 
 def with_piece_ids(docs: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -26,7 +26,7 @@ def with_piece_ids(docs: DataFrame, model_path: str | None = None) -> DataFrame:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces, known = encoder(model), {}
-        for batch in batches:
+        for batch in (whole.iloc[at : at + ROWS].copy() for whole in batches for at in range(0, len(whole), ROWS)):
             ids = []
             for text in batch.pop("text"):
                 words = marked_words(text)
@@ -51,7 +51,7 @@ def with_decoded_text(encoded: DataFrame, model_path: str | None = None) -> Data
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = encoder(model)
-        for batch in batches:
+        for batch in (whole.iloc[at : at + ROWS] for whole in batches for at in range(0, len(whole), ROWS)):
             yield batch.assign(text=[pieces.decode(ids.tolist()) for ids in batch["piece_ids"]])
 
     schema = T.StructType([*rest, T.StructField("text", T.StringType())])

@@ -24,7 +24,9 @@ SPACE = "▁"
 #: No piece spans a line break, or has a space mark after another character.
 WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 #: Distinct words whose encodings a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
+#: Rows of a batch that are worked on, and sent on, at a time.
+ROWS = 500
 
 
 def model_bytes(path: str | None = None) -> bytes:
@@ -57,8 +59,8 @@ class PieceEncoder:
             self.spelled[i] = source.id_to_piece(i).replace(SPACE, " ").encode()
         for byte, i in self.byte_ids.items():
             self.spelled[i] = bytes([byte])
-        self.beside: dict[str, dict[str, bool]] = {}
-        self.known: dict[str, bytes] = {}
+        #: For each piece, whether it stays whole after a given one; filled as pairs are met.
+        self.beside: dict[str, dict[str, bool]] = {piece: {} for piece in self.ids}
 
     def merged(self, text: str) -> list[str]:
         """Byte-pair merging of a short text, best piece first and leftmost on ties."""
@@ -71,31 +73,33 @@ class PieceEncoder:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
     def stays(self, before: str, piece: str) -> bool:
-        """Whether ``piece`` stays whole after ``before``; the answers are remembered."""
-        known = self.beside.setdefault(piece, {})
-        if before not in known:
-            known[before] = self.merged(before + piece) == ([before, piece] if before else [piece])
-        return known[before]
-
-    def ids_of(self, piece: str) -> list[int]:
-        return [self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()]
+        """Whether ``piece`` stays whole after ``before``; the answer is remembered."""
+        answer = self.merged(before + piece) == ([before, piece] if before else [piece])
+        self.beside.setdefault(piece, {})[before] = answer
+        return answer
 
     def walk(self, words: Iterable[str]) -> Iterator[tuple[str, list[int], list[int]]]:
         """Sorted words with the forward table of each: last piece's length and number of ids by prefix."""
         last, total, previous = [0], [0], ""
+        beside, lengths, ids = self.beside, self.lengths, self.ids
         for word in words:
             shared = len(os.path.commonprefix((previous, word)))
             del last[shared + 1 :], total[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for length in self.lengths.get(word[max(end - 2, 0) : end], (1,)):
+                for length in lengths.get(word[end - 2 : end] if end > 1 else word[0], (1,)):
                     start = end - length
                     if start < 0:
                         continue
                     piece = word[start:end]
-                    if (piece in self.ids or length == 1) and self.stays(word[start - last[start] : start], piece):
+                    answers = beside.get(piece)
+                    if answers is None and length > 1:
+                        continue
+                    before = word[start - last[start] : start]
+                    answer = answers.get(before) if answers else None
+                    if answer or answer is None and self.stays(before, piece):
                         break
                 last.append(length)
-                total.append(total[start] + (1 if piece in self.ids else len(piece.encode())))
+                total.append(total[start] + (1 if piece in ids else len(piece.encode())))
             previous = word
             yield word, last, total
 
@@ -109,9 +113,14 @@ class PieceEncoder:
         for word, last, _ in self.walk(sorted(words)):
             end, pieces = len(word), []
             while end:
-                pieces.append(word[end - last[end] : end])
+                piece = word[end - last[end] : end]
                 end -= last[end]
-            found[word] = array("i", [i for piece in reversed(pieces) for i in self.ids_of(piece)]).tobytes()
+                if piece in self.ids:
+                    pieces.append(self.ids[piece])
+                else:
+                    pieces.extend(self.byte_ids[b] for b in reversed(piece.encode()))
+            pieces.reverse()
+            found[word] = array("i", pieces).tobytes()
         return found
 
     def decode(self, ids: Iterable[int]) -> str:
