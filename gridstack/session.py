@@ -75,3 +75,10 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``, without hidden ones (empty when it does not exist)."""
+    fs, jpath = hadoop_fs(spark, path)
+    names = (s.getPath().getName() for s in fs.listStatus(jpath)) if fs.exists(jpath) else ()
+    return sorted(name for name in names if name[0] not in "._")
