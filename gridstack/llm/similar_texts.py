@@ -22,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ from gridstack.llm.shingles import mixed, shingle_sets
 SMALL = 64
 #: Lists up to this length are merged completely.
 SHORT_LIST = 8
+#: Texts are compared in blocks of about this many bytes; each text counts for some more than it has.
+BLOCK_WEIGHT, TEXT_WEIGHT = 1 << 19, 1 << 11
 
 
 @lru_cache(maxsize=4)
@@ -133,34 +136,60 @@ def _merged(entries: DataFrame) -> DataFrame:
     return entries.repartition("key").mapInPandas(merge, "key long, a long, b long")
 
 
+def _blocks(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """(node, block) of every node in ``pairs``, so that nodes with common partners mostly share a block."""
+    near = pairs.union(pairs.select("b", "a")).groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("home"))
+    weight = F.max(F.coalesce(F.octet_length("text"), F.lit(0)) + TEXT_WEIGHT)
+    near = docs.join(near, "node").groupBy("home", "node").agg(weight.alias("weight"))
+
+    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block, held = TaskContext.get().partitionId() << 40, 0
+        for batch in batches:
+            total = held + batch["weight"].cumsum()
+            held = int(total.iloc[-1]) if len(batch) else held
+            yield pd.DataFrame({"node": batch["node"], "block": block + total // BLOCK_WEIGHT})
+
+    return near.repartitionByRange("home", "node").sortWithinPartitions("home", "node").mapInPandas(number, "node long, block long")
+
+
+def _similar(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets have enough in common."""
+    short, long = sorted((left, right), key=len)
+    if 100 * len(short) < percent * len(long) or not len(short):
+        return False
+    at = np.minimum(np.searchsorted(long, short), len(long) - 1)
+    common = int((long[at] == short).sum())
+    return 100 * common >= percent * (len(short) + len(long) - common)
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int, label: str) -> DataFrame:
-    """Those pairs (a, b) whose texts are similar enough."""
+    """Those pairs (a, b) whose texts are similar enough.
+
+    Texts travel once for each pair of blocks, not once for each pair of texts,
+    and no task holds more than two blocks and their longest texts.
+    """
     pairs = stored(pairs.distinct(), f"{label}-pairs")
-    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    texts = stored(docs.join(needed, "node"), f"{label}-texts")
-    sides = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
-    sides = sides.join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
-
-    def sets(batch: pd.DataFrame, node: str, text: str) -> dict[int, np.ndarray]:
-        """The shingles of each distinct node of a batch."""
-        once = batch.drop_duplicates(node)
-        found = (part for _, hashes, sizes in shingle_sets(once[text].tolist(), width) for part in np.split(hashes, np.cumsum(sizes)[:-1]))
-        return dict(zip(once[node], found))
-
-    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            kept, left, right = [], sets(batch, "a", "left"), sets(batch, "b", "right")
-            for a, b in zip(batch["a"], batch["b"]):
-                short, long = sorted((left[a], right[b]), key=len)
-                if 100 * len(short) < percent * len(long) or not len(short):
-                    kept.append(False)
-                    continue
-                at = np.minimum(np.searchsorted(long, short), len(long) - 1)
-                common = int((long[at] == short).sum())
-                kept.append(100 * common >= percent * (len(short) + len(long) - common))
-            yield batch.loc[kept, ["a", "b"]]
-
-    return stored(sides.select("a", "b", "left", "right").mapInPandas(check, "a long, b long"), f"{label}-links")
+    blocks = stored(_blocks(pairs, docs), f"{label}-blocks")
+    placed = pairs.join(blocks.select(F.col("node").alias("a"), F.col("block").alias("left")), "a")
+    placed = placed.join(blocks.select(F.col("node").alias("b"), F.col("block").alias("right")), "b")
+    asking = placed.groupBy("left", "right", F.col("a").alias("node")).agg(F.collect_list("b").alias("partners"))
+    asked = placed.select("left", "right", F.col("b").alias("node")).distinct().withColumn("partners", F.lit(None).cast("array<long>"))
+
+    def check(group: pd.DataFrame) -> pd.DataFrame:
+        found = (part for _, hashes, sizes in shingle_sets(group["text"].tolist(), width) for part in np.split(hashes, np.cumsum(sizes)[:-1]))
+        rows = list(zip(group["node"], group["partners"], found))
+        sets: dict[int, list[np.ndarray]] = {}
+        for node, partners, own in rows:
+            if partners is None:
+                sets.setdefault(node, []).append(own)
+        links = [
+            (node, b) for node, partners, own in rows if partners is not None
+            for b in partners if any(_similar(own, other, percent) for other in sets[b])
+        ]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    sides = asking.union(asked).join(docs.select("node", "text"), "node")
+    return stored(sides.groupBy("left", "right").applyInPandas(check, "a long, b long"), f"{label}-links")
 
 
 def components(links: DataFrame) -> DataFrame:
