@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridstack import session
+from gridstack.llm.word_memory import WordMemory, slices
 
 #: Ids and bits of each selector from 1 on, most ids first.
 LAYOUTS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60))
@@ -32,8 +34,6 @@ BLOCK_IDS = 1 << 18
 END_ID = 1
 #: Rows of text for each partition that is written as a file.
 ROWS_PER_FILE = 8192
-#: Distinct words whose ids a worker remembers.
-REMEMBERED = 400_000
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -91,24 +91,18 @@ def tokenizer_json(path: str | None = None) -> str:
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str):
+def _word_ids(definition: str) -> WordMemory:
+    """Ids of words.  The tokenizer never joins what white space parts, so each distinct word is encoded once."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(definition)
+    tokenizer = Tokenizer.from_str(definition)
 
+    def encode(words: set[str]) -> dict[str, bytes]:
+        found = tokenizer.encode_batch_fast(list(words), add_special_tokens=False)
+        return {word: array("I", x.ids).tobytes() for word, x in zip(words, found)}
 
-def _word_ids(tokenizer, texts: Iterator[str]) -> Iterator[np.ndarray]:
-    """Ids of each text.  The tokenizer never joins what white space parts, so each distinct word is encoded once."""
-    known: dict[str, bytes] = {}
-    for text in texts:
-        words = WORD.findall(text or "")
-        if new := list(set(words).difference(known)):
-            if len(known) > REMEMBERED:
-                known, new = {}, list(set(words))
-            found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            known.update((word, np.array(x.ids, np.uint32).tobytes()) for word, x in zip(new, found))
-        yield np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint32)
+    return WordMemory(encode)
 
 
 def write_packed_ids(docs: DataFrame, path: str, tokenizer_path: str | None = None, end_id: int = END_ID) -> None:
@@ -126,16 +120,17 @@ def write_packed_ids(docs: DataFrame, path: str, tokenizer_path: str | None = No
             words = pack(np.concatenate(parts)).astype("<u8").tobytes()
             return pd.DataFrame({"file": [file], "before": [before], "doc_ids": [doc_ids], "sizes": [sizes], "words": [words]})
 
-        rows = ((i, t) for batch in batches for i, t in zip(batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None), batch["text"]))
-        ids: list = []
-        texts = (ids.append(i) or t for i, t in rows)
-        for found in _word_ids(_tokenizer(definition), texts):
-            doc_ids.append(ids.pop())
-            parts.append(np.append(found, np.uint32(end_id)))
-            held += len(parts[-1])
-            if held >= BLOCK_IDS:
-                yield block()
-                before, doc_ids, parts, held = before + held, [], [], 0
+        for batch in batches:
+            texts, own_ids = batch["text"].tolist(), batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None).tolist()
+            for run in slices(texts):
+                found = _word_ids(definition).results([WORD.findall(text or "") for text in texts[run]])
+                for doc_id, ids in zip(own_ids[run], found):
+                    doc_ids.append(doc_id)
+                    parts.append(np.append(np.frombuffer(b"".join(ids), np.uint32), np.uint32(end_id)))
+                    held += len(parts[-1])
+                    if held >= BLOCK_IDS:
+                        yield block()
+                        before, doc_ids, parts, held = before + held, [], [], 0
         if parts:
             yield block()
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,7 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridstack.llm.pieces import REMEMBERED, ROWS, encoder, marked_words, model_bytes
+from gridstack.llm.pieces import PieceEncoder, encoder, marked_words, model_bytes
+from gridstack.llm.word_memory import slices
+
+
+def _encoded(batches: Iterator[pd.DataFrame], pieces: PieceEncoder) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
+    """Runs of rows with the ids of each text."""
+    for batch in batches:
+        for run in slices(batch["text"].tolist()):
+            rows = batch.iloc[run]
+            found = pieces.known_ids.results([marked_words(text) for text in rows["text"]])
+            yield rows, [np.frombuffer(b"".join(ids), dtype=np.int32) for ids in found]
+
+
+def _schema(fields: list[T.StructField], **added: T.DataType) -> T.StructType:
+    return T.StructType([*fields, *(T.StructField(name, kind) for name, kind in added.items())])
 
 
 def with_piece_ids(docs: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -22,22 +35,12 @@ def with_piece_ids(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """
     model = model_bytes(model_path)
     rest = [f for f in docs.schema.fields if f.name not in ("text", "piece_ids")]
-    schema = T.StructType([*rest, T.StructField("piece_ids", T.ArrayType(T.IntegerType()))])
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces, known = encoder(model), {}
-        for batch in (whole.iloc[at : at + ROWS].copy() for whole in batches for at in range(0, len(whole), ROWS)):
-            ids = []
-            for text in batch.pop("text"):
-                words = marked_words(text)
-                if new := set(words).difference(known):
-                    if len(known) > REMEMBERED:
-                        known, new = {}, set(words)
-                    known.update(pieces.encodings(new))
-                ids.append(np.frombuffer(b"".join(map(known.__getitem__, words)), dtype=np.int32))
-            yield batch.assign(piece_ids=ids)
+        for rows, ids in _encoded(batches, encoder(model)):
+            yield rows.drop(columns="text").assign(piece_ids=ids)
 
-    return docs.select(*[f.name for f in rest], "text").mapInPandas(encode, schema)
+    return docs.select(*[f.name for f in rest], "text").mapInPandas(encode, _schema(rest, piece_ids=T.ArrayType(T.IntegerType())))
 
 
 def with_decoded_text(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -51,18 +54,28 @@ def with_decoded_text(encoded: DataFrame, model_path: str | None = None) -> Data
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = encoder(model)
-        for batch in (whole.iloc[at : at + ROWS] for whole in batches for at in range(0, len(whole), ROWS)):
+        for batch in batches:
             yield batch.assign(text=[pieces.decode(ids.tolist()) for ids in batch["piece_ids"]])
 
-    schema = T.StructType([*rest, T.StructField("text", T.StringType())])
-    return encoded.select(*[f.name for f in rest]).mapInPandas(decode, schema)
+    return encoded.select(*[f.name for f in rest]).mapInPandas(decode, _schema(rest, text=T.StringType()))
 
 
 def encoded_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """``docs`` encoded and decoded again: ids, their number, and whether the text came back."""
-    decoded = with_decoded_text(with_piece_ids(docs.withColumn("text_hash", F.xxhash64(F.coalesce("text", F.lit("")))), model_path), model_path)
-    same = F.xxhash64("text") == F.col("text_hash")
-    return decoded.select("*", F.size("piece_ids").alias("n_tokens"), same.alias("restored")).drop("text", "text_hash")
+    """``docs`` encoded, and decoded again in the same task: ids, their number, and whether the text came back.
+
+    Columns that are named like the three new ones are replaced.
+    """
+    model = model_bytes(model_path)
+    rest = [f for f in docs.schema.fields if f.name not in ("text", "piece_ids", "n_tokens", "restored")]
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pieces = encoder(model)
+        for rows, ids in _encoded(batches, pieces):
+            same = [pieces.decode(own.tolist()) == (text or "") for own, text in zip(ids, rows["text"])]
+            yield rows.drop(columns="text").assign(piece_ids=ids, n_tokens=[len(own) for own in ids], restored=same)
+
+    schema = _schema(rest, piece_ids=T.ArrayType(T.IntegerType()), n_tokens=T.IntegerType(), restored=T.BooleanType())
+    return docs.select(*[f.name for f in rest], "text").mapInPandas(encode, schema)
 
 
 def piece_id_report(spark: SparkSession, data_dir: str) -> DataFrame:

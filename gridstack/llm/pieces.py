@@ -20,13 +20,11 @@ from functools import lru_cache
 
 import sentencepiece
 
+from gridstack.llm.word_memory import WordMemory
+
 SPACE = "▁"
 #: No piece spans a line break, or has a space mark after another character.
 WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
-#: Distinct words whose encodings a worker remembers.
-REMEMBERED = 150_000
-#: Rows of a batch that are worked on, and sent on, at a time.
-ROWS = 500
 
 
 def model_bytes(path: str | None = None) -> bytes:
@@ -61,6 +59,7 @@ class PieceEncoder:
             self.spelled[i] = bytes([byte])
         #: For each piece, whether it stays whole after a given one; filled as pairs are met.
         self.beside: dict[str, dict[str, bool]] = {piece: {} for piece in self.ids}
+        self.known_ids, self.known_counts = WordMemory(self.encodings), WordMemory(self.counts)
 
     def merged(self, text: str) -> list[str]:
         """Byte-pair merging of a short text, best piece first and leftmost on ties."""

@@ -7,7 +7,8 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from gridstack.llm.pieces import REMEMBERED, encoder, marked_words, model_bytes
+from gridstack.llm.pieces import encoder, marked_words, model_bytes
+from gridstack.llm.word_memory import slices
 
 
 def with_token_counts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -19,16 +20,11 @@ def with_token_counts(docs: DataFrame, model_path: str | None = None) -> DataFra
     model = model_bytes(model_path)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces, known = encoder(model), {}
+        known = encoder(model).known_counts
         for batch in batches:
-            totals = []
-            for text in batch["text"]:
-                words = marked_words(text)
-                if new := set(words).difference(known):
-                    if len(known) > REMEMBERED:
-                        known, new = {}, set(words)
-                    known.update(pieces.counts(new))
-                totals.append(sum(map(known.__getitem__, words)))
+            texts, totals = batch["text"].tolist(), []
+            for run in slices(texts):
+                totals.extend(map(sum, known.results([marked_words(text) for text in texts[run]])))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": totals})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
