@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from gridstack.feeds import FEED_ORDER, FEEDS, feed as get_feed
 from gridstack.functions import nan_to_null, normalize_label, snake, utc_midnight
-from gridstack.operators.joins import bounded_local, small_lookup
 
 UNIT = ("feed", "country_code", "logical_date")
 
@@ -73,56 +72,21 @@ def unit_path_columns(logical_date: Column | str = "logical_date") -> list[Colum
     return [F.year(d).alias("year"), F.month(d).alias("month"), F.dayofmonth(d).alias("day")]
 
 
-def label_map(readings: DataFrame, feeds: Iterable[str] | None = None) -> DataFrame:
-    """(feed, label, metric, measure) for each distinct response label naming a measure.
+def known_measure() -> Column:
+    """The measure that a reading fills under the feed it came from (columns feed, label, metric), else NULL."""
+    return F.coalesce(*[F.when(F.col("feed") == name, measure_name(name)) for name in FEED_ORDER])
 
-    Label normalisation and snake-casing use regular expressions; running
-    them once per distinct (label, metric) instead of once per reading keeps
-    them off the hot path.  The distinct pairs come from a two-column scan
-    with a map-side partial aggregation.
-    """
-    pairs, _ = bounded_local(readings.select("label", "metric").distinct())
-    parts = [
-        pairs.select(F.lit(name).alias("feed"), "label", "metric", measure_name(name).alias("measure"))
-        for name in (list(feeds) if feeds is not None else list(FEED_ORDER))
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("measure").isNotNull())
-
-
-def label_norms(readings: DataFrame) -> DataFrame:
-    """Lookup of each distinct stored label to its normal form (see ``label_map``)."""
-    labels, _ = bounded_local(readings.select("label").distinct())
-    return small_lookup(labels.select(F.col("label").alias("_l"), normalize_label("label").alias("label_norm")))
 
-
-def with_measure(unit_readings: DataFrame, labels: DataFrame) -> DataFrame:
-    """Attach ``_m``, the measure each reading fills (readings naming none drop out)."""
-    lk = small_lookup(labels.select(F.col("feed").alias("_f"), F.col("label").alias("_l"), F.col("metric").alias("_mt"), F.col("measure").alias("_m")))
-    cond = (
-        (unit_readings["feed"] == lk["_f"])
-        & (unit_readings["label"] == lk["_l"])
-        & unit_readings["metric"].eqNullSafe(lk["_mt"])
-    )
-    return unit_readings.join(lk, cond).drop("_f", "_l", "_mt")
-
-
-def landing_rows(unit_readings: DataFrame, feed_name: str, labels: DataFrame | None = None) -> DataFrame:
+def landing_rows(unit_readings: DataFrame, feed_name: str) -> DataFrame:
     """Pivot one feed's winning readings to landing rows.
 
     One row per (unit, ts) that has at least one reading naming a measure;
     each measure is the largest non-null, non-NaN value, else NULL.  A null
     ``ts`` forms one group.  Rows outside the request window are kept.
-    ``labels`` is the feed's ``label_map``; without it the map is derived
-    from ``unit_readings`` itself.
     """
     f = get_feed(feed_name)
     r = unit_readings.where(F.col("feed") == feed_name)
-    if labels is None:
-        labels = label_map(r, [feed_name])
-    r = with_measure(r, labels.where(F.col("feed") == feed_name))
+    r = r.withColumn("_m", measure_name(feed_name)).where(F.col("_m").isNotNull())
     v = nan_to_null("value")
     aggs = [F.max(F.when(F.col("_m") == m, v)).alias(m) for m in f.measures]
     # A unit has exactly one winning fetch, so grouping by the fetch as well
@@ -160,16 +124,7 @@ def unknown_labels(fetches: DataFrame, readings: DataFrame) -> DataFrame:
         .groupBy("feed", "label", "metric", "fetch_id")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    known = label_map(readings).select(
-        F.col("feed").alias("_f"), F.col("label").alias("_l"), F.col("metric").alias("_mt"), F.lit(True).alias("_known")
-    )
-    lk = small_lookup(known)
-    joined = per_fetch.join(
-        lk,
-        (per_fetch["feed"] == lk["_f"]) & (per_fetch["label"] == lk["_l"]) & per_fetch["metric"].eqNullSafe(lk["_mt"]),
-        "left",
-    ).where(F.col("_known").isNull())
-    return joined.groupBy("feed", normalize_label("label").alias("label_norm"), "metric").agg(
+    return per_fetch.where(known_measure().isNull()).groupBy("feed", normalize_label("label").alias("label_norm"), "metric").agg(
         F.sum("_n").alias("n_rows"), F.countDistinct("fetch_id").alias("n_fetches")
     )
 

@@ -22,6 +22,8 @@ from gridstack.feeds import GENERATION_CONSUMPTION, GENERATION_MEASURES, GENERAT
 
 KEY = ("country_code", "ts")
 CHUNK = "_chunk"
+#: Most readings that are smoothed as one chunk.
+SMOOTHED_ROWS = 500
 
 
 def series(df: DataFrame, measure: str, alias: str | None = None) -> DataFrame:
@@ -85,12 +87,24 @@ def with_previous(df: DataFrame, keys: Sequence[str], ts: str = "ts", carry: Seq
     return d.drop("_link", "_first", CHUNK)
 
 
+def with_zone_values(df: DataFrame, per_zone: DataFrame) -> DataFrame:
+    """Add the columns of ``per_zone``, which has one row per zone, to rows with a ``ts``.
+
+    They are first spread over the zone's days and then joined on (zone, day),
+    so a zone with a large share of all rows is spread over many tasks.
+    """
+    d = df.withColumn(CHUNK, F.to_date("ts"))
+    days = d.select("country_code", CHUNK).distinct().join(per_zone, "country_code")
+    return d.join(days, ["country_code", CHUNK]).drop(CHUNK)
+
+
 def exponential_smoothing(s: DataFrame, value: str, alpha: float, keys: Sequence[str] = ("country_code",)) -> DataFrame:
     """``smoothed`` = alpha * value + (1 - alpha) * previous smoothed, per ``keys``
     in ``ts`` order; the first key of a series starts at its own value.
 
-    The recurrence is linear, so it splits exactly into chunks.  Inside a
-    (zone, day) chunk with positions i = 1..n, the chunk-local part is
+    The recurrence is linear, so it splits exactly into chunks.  Days with many
+    readings are cut further, as beta^-k must stay a finite number.  Inside a
+    chunk with positions i = 1..n, the chunk-local part is
     L_i = sum_{k<=i} alpha * beta^(i-k) * v_k (beta = 1 - alpha), computed
     as beta^i * cumsum(alpha * v_k * beta^-k) with a window bounded by one
     day.  Each chunk's carry-in S satisfies S_c = L_last(c-1) + beta^n(c-1)
@@ -101,9 +115,10 @@ def exponential_smoothing(s: DataFrame, value: str, alpha: float, keys: Sequence
     """
     keys = list(keys)
     beta = 1.0 - alpha
-    d = s.withColumn(CHUNK, F.to_date("ts"))
+    day = F.unix_date(F.to_date("ts")).cast("bigint")
+    d = s.withColumn("_i", F.row_number().over(Window.partitionBy(*keys, day).orderBy("ts")) - 1)
+    d = d.withColumn(CHUNK, day * (1 << 32) + F.floor(F.col("_i") / SMOOTHED_ROWS)).withColumn("_i", F.col("_i") % SMOOTHED_ROWS + 1)
     w = Window.partitionBy(*keys, CHUNK).orderBy("ts")
-    d = d.withColumn("_i", F.row_number().over(w))
     scaled = F.lit(alpha) * F.col(value) * F.pow(F.lit(beta), -F.col("_i"))
     cum = F.sum(scaled).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     d = d.withColumn("_local", cum * F.pow(F.lit(beta), F.col("_i")))
@@ -117,7 +132,7 @@ def exponential_smoothing(s: DataFrame, value: str, alpha: float, keys: Sequence
         ).alias("_c")
     )
     first_v = F.col("_c")[0]["v0"]
-    init = F.array().cast("array<struct<chunk:date,s:double>>")
+    init = F.array().cast("array<struct<chunk:bigint,s:double>>")
     scan = F.aggregate(
         F.col("_c"),
         F.struct(init.alias("out"), first_v.alias("carry")),

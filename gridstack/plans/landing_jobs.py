@@ -46,8 +46,7 @@ def landing_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     fetches, readings = read_fetches(spark, data_dir), read_readings(spark, data_dir)
     resolved = ing.winning_readings(fetches, readings, [ACTUAL_LOAD.name])
     units = ing.winners(fetches, [ACTUAL_LOAD.name]).count()
-    labels = ing.label_map(readings, [ACTUAL_LOAD.name])
-    write_landing(ing.landing_rows(resolved, ACTUAL_LOAD.name, labels), root, ACTUAL_LOAD.name, units)
+    write_landing(ing.landing_rows(resolved, ACTUAL_LOAD.name), root, ACTUAL_LOAD.name, units)
     return read_landing(spark, root, ACTUAL_LOAD.name)
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from gridstack.feeds import FEED_ORDER, FEEDS
 from gridstack.functions import logical_date, utc_date, utc_midnight
 from gridstack.operators import series as ser
-from gridstack.operators.joins import small_lookup
 from gridstack.operators.checks import ERROR_AFTER_HOURS, WARN_AFTER_HOURS, age_hours
 from gridstack.plans.common import DEFAULT_AS_OF, landed
 from gridstack.sources.tables import read_zones
@@ -72,7 +71,7 @@ def completeness_report(spark: SparkSession, data_dir: str) -> DataFrame:
         span = present.groupBy("country_code").agg(F.min("data_date").alias("lo"), F.max("data_date").alias("hi"))
         days = span.select("country_code", F.explode(F.sequence("lo", "hi")).alias("data_date"))
         parts.append(
-            days.join(small_lookup(res.select("country_code", "resolution_minutes")), "country_code")
+            days.join(res.select("country_code", "resolution_minutes"), "country_code")
             .join(present, ["country_code", "data_date"], "left")
             .select(
                 F.lit(name).alias("feed"),
@@ -92,9 +91,8 @@ def gap_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for name in FEED_ORDER:
         res = resolution_by_zone(t[name], name).where(F.col("resolution_minutes").isNotNull())
-        p = ser.with_previous(distinct_ts(t[name]), ["country_code"]).join(
-            small_lookup(res.select("country_code", F.col("resolution_minutes").alias("r"))), "country_code"
-        )
+        res = res.select("country_code", F.col("resolution_minutes").alias("r"))
+        p = ser.with_zone_values(ser.with_previous(distinct_ts(t[name]), ["country_code"]), res)
         step = F.col("r") * F.lit(MINUTE_US)
         gap = F.unix_micros("ts") - F.unix_micros("prev_ts")
         parts.append(

@@ -16,7 +16,6 @@ from gridstack import session
 from gridstack.feeds import ACTUAL_LOAD
 from gridstack.functions import country_of_zone, day_index, utc_date
 from gridstack.operators import series as ser
-from gridstack.operators.joins import small_lookup
 from gridstack.operators.calendar import dim_date
 from gridstack.plans.common import CALENDAR_AS_OF
 from gridstack.plans.landing_reports import resolution_by_zone
@@ -163,11 +162,11 @@ def gap_fill_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     res = resolution_by_zone(read_feed(spark, data_dir, ACTUAL_LOAD.name), ACTUAL_LOAD.name).select(
         "country_code", F.col("resolution_minutes").alias("_r")
     )
-    pairs = ser.with_previous(s, ["country_code"], carry=["actual_load"]).join(small_lookup(res), "country_code", "left")
+    pairs = ser.with_zone_values(ser.with_previous(s, ["country_code"], carry=["actual_load"]), res)
     gap = F.unix_micros("ts") - F.unix_micros("prev_ts")
     step = F.col("_r") * F.lit(60_000_000)
     fill = pairs.where(
-        F.col("_r").isNotNull() & F.col("prev_ts").isNotNull() & (gap > step) & (gap <= F.lit(MAX_FILL_HOURS * 3_600_000_000))
+        (F.col("_r") > 0) & F.col("prev_ts").isNotNull() & (gap > step) & (gap <= F.lit(MAX_FILL_HOURS * 3_600_000_000))
     )
     k = F.explode(F.sequence(F.lit(1), F.ceil(gap / step).cast("int") - 1)).alias("_k")
     slots = fill.select("country_code", "prev_ts", "ts", "prev_actual_load", "actual_load", "_r", k)
@@ -202,7 +201,7 @@ def iterative_outlier_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         stats = kept.groupBy("country_code").agg(
             F.count(F.lit(1)).alias("_n"), F.avg("actual_load").alias("_m"), F.stddev_pop("actual_load").alias("_s")
         )
-        flagged = kept.join(small_lookup(stats), "country_code").withColumn(
+        flagged = ser.with_zone_values(kept, stats).withColumn(
             "_out", (F.col("_n") >= 3) & (F.abs(F.col("actual_load") - F.col("_m")) > OUTLIER_SIGMAS * F.col("_s"))
         ).checkpoint()
         out = flagged.where(F.col("_out")).select("country_code", "ts", "actual_load", F.lit(rnd).alias("round"))

@@ -72,3 +72,15 @@ def test_series_takes_largest_non_null_and_drops_null_ts(spark):
         SCHEMA,
     )
     assert [(r["ts"], r["v"]) for r in ser.series(df, "v").collect()] == [(ts("2024-01-01 00:00"), 3.0)]
+
+
+def test_smoothing_follows_the_recurrence_with_many_readings_a_day(spark):
+    rows = spark.range(10_000).selectExpr(
+        "'AA' AS country_code", "timestamp_seconds(1704067200 + id * 9) AS ts", "CAST(1000 + id % 97 AS double) AS v"
+    )
+    got = [r["smoothed"] for r in ser.exponential_smoothing(rows, "v", 0.1).orderBy("ts").collect()]
+    want, last = [], 1000.0
+    for i in range(10_000):
+        last = 0.1 * (1000 + i % 97) + 0.9 * last
+        want.append(last)
+    assert got == pytest.approx(want, rel=1e-9)
