@@ -13,12 +13,14 @@ can never leak into a new one.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridstack import session
 from gridstack.functions import utc_date
@@ -53,6 +55,7 @@ def publish(
     spark = df.sparkSession
     session.prepare(spark)
     path = f"{root.rstrip('/')}/{name}/{_version_name()}"
+    spark.createDataFrame([(df.schema.json(),)], "value string").coalesce(1).write.text(_schema_path(path))
     out = df
     keys = ([partition_by] if partition_by else []) + list(sort_by)
     if keys:
@@ -64,6 +67,17 @@ def publish(
     return path
 
 
+def _schema_path(version: str) -> str:
+    table, _, name = version.rpartition("/")
+    return f"{table}/_schemas/{name}"
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    """Read one version with the schema it was published with, so that an empty table reads back as one."""
+    schema = json.loads(spark.read.text(_schema_path(path), wholetext=True).first()["value"])
+    return spark.read.schema(T.StructType.fromJson(schema)).parquet(path)
+
+
 def versions(spark: SparkSession, root: str, name: str) -> list[str]:
     """Complete versions of ``name``, oldest first."""
     base = f"{root.rstrip('/')}/{name}"
@@ -95,7 +109,7 @@ def read_published(
     path = newest_version(spark, root, name)
     if path is None:
         raise FileNotFoundError(f"no complete version of {name!r} under {root}")
-    df = spark.read.parquet(path)
+    df = read_version(spark, path)
     has_day = DAY_COLUMN in df.columns
     if ts_from is not None:
         lo = F.lit(str(ts_from)).cast("timestamp")
@@ -113,19 +127,6 @@ def read_published(
 RELEASES = "_releases"
 
 
-def publish_release(spark: SparkSession, root: str, tables: dict[str, tuple[DataFrame, str | None, Sequence[str]]]) -> str:
-    """Publish several tables as one release; readers switch all at once.
-
-    Every table is written as a new version first; only when all succeeded is
-    a small manifest (name -> version path) written under ``_releases``.
-    Readers resolve names through the newest complete manifest, so a stopped
-    or failed refresh leaves the previous release fully readable, and a
-    restart simply builds a new release from scratch.
-    """
-    paths = {name: publish(df, root, name, part, sort) for name, (df, part, sort) in tables.items()}
-    return write_release(spark, root, paths)
-
-
 def write_release(spark: SparkSession, root: str, paths: dict[str, str]) -> str:
     """Write the manifest that makes already-written versions one release."""
     manifest = spark.createDataFrame(sorted(paths.items()), "name string, path string")
@@ -148,4 +149,4 @@ def read_release_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     paths = newest_release(spark, root)
     if name not in paths:
         raise FileNotFoundError(f"table {name!r} is not in the newest release under {root}")
-    return spark.read.parquet(paths[name])
+    return read_version(spark, paths[name])
