@@ -12,7 +12,6 @@ survive lost executors and lie in any store that Spark reaches.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridstack import session
-from gridstack.llm.word_memory import WordMemory, slices
+from gridstack.llm.word_memory import WordMemory, in_parts, slices
 
 #: Ids and bits of each selector from 1 on, most ids first.
 LAYOUTS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60))
@@ -34,7 +33,6 @@ BLOCK_IDS = 1 << 18
 END_ID = 1
 #: Rows of text for each partition that is written as a file.
 ROWS_PER_FILE = 8192
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def pack(ids: np.ndarray) -> np.ndarray:
@@ -42,12 +40,15 @@ def pack(ids: np.ndarray) -> np.ndarray:
     ids = ids.astype(np.uint64)
     n = len(ids)
     padded = np.concatenate([ids, np.zeros(60, np.uint64)])
-    selector, free = np.zeros(n, np.int64), np.ones(n, bool)
-    for s, (count, bits) in enumerate(LAYOUTS, 1):
-        wide = np.concatenate([[0], np.cumsum(padded >> np.uint64(bits) != 0)])
-        fits = free & (wide[count : count + n] == wide[:n])
-        selector[fits] = s
-        free &= ~fits
+    # The first layout wide enough for each id, then for each run of 2, 4, ... ids.
+    widest = [np.searchsorted(np.array([1 << bits for _, bits in LAYOUTS], np.uint64), padded, "right").astype(np.uint8)]
+    for step in (1, 2, 4, 8, 16):
+        widest.append(np.maximum(widest[-1][:-step], widest[-1][step:]))
+    selector = np.zeros(n, np.int8)
+    for s, (count, _) in reversed(list(enumerate(LAYOUTS))):
+        power = count.bit_length() - 1
+        run, rest = widest[power], count - (1 << power)
+        selector[np.maximum(run[:n], run[rest : rest + n]) <= s] = s + 1
     after = (np.arange(n) + np.array([1, *(count for count, _ in LAYOUTS)])[selector]).tolist()
     starts, at = [], 0
     while at < n:
@@ -99,10 +100,22 @@ def _word_ids(definition: str) -> WordMemory:
     tokenizer = Tokenizer.from_str(definition)
 
     def encode(words: set[str]) -> dict[str, bytes]:
-        found = tokenizer.encode_batch_fast(list(words), add_special_tokens=False)
-        return {word: array("I", x.ids).tobytes() for word, x in zip(words, found)}
+        # A word of plain letters is one unit to the tokenizer's model, once its letters are normalised.
+        plain = [word for word in words if word.isascii() and word.isalpha()]
+        normal = tokenizer.normalizer.normalize_str(" ".join(plain)).split(" ") if tokenizer.normalizer else plain
+        ids = {word: array("I", [token.id for token in tokenizer.model.tokenize(word)]).tobytes() for word in set(normal) if word}
+        other = list(words.difference(plain))
+        found = tokenizer.encode_batch_fast(other, add_special_tokens=False)
+        return dict(zip(plain, map(ids.get, normal))) | {word: array("I", x.ids).tobytes() for word, x in zip(other, found)}
+
+    # The tokenizer parts letters from the marks after them.
+    parts = in_parts(encode, lambda left, right: left.isascii() and left.isalpha())
+
+    def encode_utf8(words: set[bytes]) -> dict[bytes, bytes]:
+        found = parts({word.decode() for word in words})
+        return {word.encode(): ids for word, ids in found.items()}
 
-    return WordMemory(encode)
+    return WordMemory(encode_utf8)
 
 
 def write_packed_ids(docs: DataFrame, path: str, tokenizer_path: str | None = None, end_id: int = END_ID) -> None:
@@ -123,7 +136,7 @@ def write_packed_ids(docs: DataFrame, path: str, tokenizer_path: str | None = No
         for batch in batches:
             texts, own_ids = batch["text"].tolist(), batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None).tolist()
             for run in slices(texts):
-                found = _word_ids(definition).results([WORD.findall(text or "") for text in texts[run]])
+                found = _word_ids(definition).results([(text or "").encode().split() for text in texts[run]])
                 for doc_id, ids in zip(own_ids[run], found):
                     doc_ids.append(doc_id)
                     parts.append(np.append(np.frombuffer(b"".join(ids), np.uint32), np.uint32(end_id)))

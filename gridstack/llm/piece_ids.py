@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridstack.llm.pieces import PieceEncoder, encoder, marked_words, model_bytes
+from gridstack.llm.pieces import PieceEncoder, encoder, spaced_words, model_bytes
 from gridstack.llm.word_memory import slices
 
 
@@ -19,7 +19,7 @@ def _encoded(batches: Iterator[pd.DataFrame], pieces: PieceEncoder) -> Iterator[
     for batch in batches:
         for run in slices(batch["text"].tolist()):
             rows = batch.iloc[run]
-            found = pieces.known_ids.results([marked_words(text) for text in rows["text"]])
+            found = pieces.known_ids.results([spaced_words(text) for text in rows["text"]])
             yield rows, [np.frombuffer(b"".join(ids), dtype=np.int32) for ids in found]
 
 

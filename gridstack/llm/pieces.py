@@ -20,11 +20,11 @@ from functools import lru_cache
 
 import sentencepiece
 
-from gridstack.llm.word_memory import WordMemory
+from gridstack.llm.word_memory import WordMemory, in_parts
 
 SPACE = "▁"
-#: No piece spans a line break, or has a space mark after another character.
-WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+#: No piece spans a line break, or has a space after another character.
+WORD = re.compile(r" *[^ \n]+| +|\n")
 
 
 def model_bytes(path: str | None = None) -> bytes:
@@ -33,9 +33,9 @@ def model_bytes(path: str | None = None) -> bytes:
         return file.read()
 
 
-def marked_words(text: str | None) -> list[str]:
-    """The text with spaces as marks and one mark in front, cut where no piece can cross."""
-    return WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
+def spaced_words(text: str | None) -> list[str]:
+    """The text with one more space in front and marks as spaces, cut where no piece can cross."""
+    return WORD.findall(" " + text.replace(SPACE, " ")) if text else []
 
 
 class PieceEncoder:
@@ -59,7 +59,14 @@ class PieceEncoder:
             self.spelled[i] = bytes([byte])
         #: For each piece, whether it stays whole after a given one; filled as pairs are met.
         self.beside: dict[str, dict[str, bool]] = {piece: {} for piece in self.ids}
-        self.known_ids, self.known_counts = WordMemory(self.encodings), WordMemory(self.counts)
+        #: Characters that follow each other in some piece.
+        self.pairs = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
+        self.known_ids = WordMemory(in_parts(self.encodings, self.apart))
+        self.known_counts = WordMemory(in_parts(self.counts, self.apart))
+
+    def apart(self, left: str, right: str) -> bool:
+        """Whether no piece spans these neighbours."""
+        return (left + right).replace(" ", SPACE) not in self.pairs
 
     def merged(self, text: str) -> list[str]:
         """Byte-pair merging of a short text, best piece first and leftmost on ties."""
@@ -78,10 +85,10 @@ class PieceEncoder:
         return answer
 
     def walk(self, words: Iterable[str]) -> Iterator[tuple[str, list[int], list[int]]]:
-        """Sorted words with the forward table of each: last piece's length and number of ids by prefix."""
+        """Words in sorted order with the forward table of each: last piece's length and number of ids by prefix."""
         last, total, previous = [0], [0], ""
         beside, lengths, ids = self.beside, self.lengths, self.ids
-        for word in words:
+        for word in sorted(word.replace(" ", SPACE) for word in words):
             shared = len(os.path.commonprefix((previous, word)))
             del last[shared + 1 :], total[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
@@ -100,19 +107,19 @@ class PieceEncoder:
                 last.append(length)
                 total.append(total[start] + (1 if piece in ids else len(piece.encode())))
             previous = word
-            yield word, last, total
+            yield word.replace(SPACE, " "), last, total
 
     def counts(self, words: Iterable[str]) -> dict[str, int]:
         """Number of ids of each distinct word, read where it ends in the trie."""
-        return {word: total[-1] for word, _, total in self.walk(sorted(words))}
+        return {word: total[-1] for word, _, total in self.walk(words)}
 
     def encodings(self, words: Iterable[str]) -> dict[str, bytes]:
         """Ids of each distinct word as packed 32-bit integers."""
         found = {}
-        for word, last, _ in self.walk(sorted(words)):
-            end, pieces = len(word), []
+        for word, last, _ in self.walk(words):
+            marked, end, pieces = word.replace(" ", SPACE), len(word), []
             while end:
-                piece = word[end - last[end] : end]
+                piece = marked[end - last[end] : end]
                 end -= last[end]
                 if piece in self.ids:
                     pieces.append(self.ids[piece])

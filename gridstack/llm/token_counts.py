@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from gridstack.llm.pieces import encoder, marked_words, model_bytes
+from gridstack.llm.pieces import encoder, spaced_words, model_bytes
 from gridstack.llm.word_memory import slices
 
 
@@ -24,7 +24,7 @@ def with_token_counts(docs: DataFrame, model_path: str | None = None) -> DataFra
         for batch in batches:
             texts, totals = batch["text"].tolist(), []
             for run in slices(texts):
-                totals.extend(map(sum, known.results([marked_words(text) for text in texts[run]])))
+                totals.extend(map(sum, known.results([spaced_words(text) for text in texts[run]])))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": totals})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterator
 
 #: Characters of text that are worked on at a time, beside one longest text.
 SLICE = 1 << 21
 #: Distinct words that a worker keeps before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 
 
 def slices(texts: list[str | None]) -> Iterator[slice]:
@@ -25,12 +26,38 @@ class WordMemory:
         self.compute = compute
         self.found: dict = {}
 
-    def results(self, texts: list[list[str]]) -> Iterator[Iterator]:
-        """For each text, the results of its words in order; new words of all texts are worked out together."""
-        words = set().union(*texts)
+    def learned(self, words: set) -> dict:
+        """A table with the results of ``words`` and maybe others."""
         new = words.difference(self.found)
         if len(self.found) + len(new) > REMEMBERED:
             self.found, new = {}, words
         self.found.update(self.compute(new))
+        return self.found
+
+    def results(self, texts: list[list]) -> Iterator[Iterator]:
+        """For each text, the results of its words in order; new words of all texts are worked out together."""
+        found = self.learned(set().union(*texts))
         for text in texts:
-            yield map(self.found.__getitem__, text)
+            yield map(found.__getitem__, text)
+
+
+def in_parts(compute: Callable[[set[str]], dict], apart: Callable[[str, str], bool]) -> Callable[[set[str]], dict]:
+    """``compute`` for words that end in punctuation: the word before it and the punctuation are worked out alone.
+
+    So "end", "end," and "end." take one piece of work.  ``apart`` tells
+    whether a tokenizer never joins a word's last character with the mark after it.
+    Results of the two parts are added up.
+    """
+    memory = WordMemory(compute)
+
+    def computed(words: set[str]) -> dict:
+        cut = {}
+        for word in words:
+            head = word.rstrip(string.punctuation)
+            if head and head != word and apart(head[-1], word[len(head)]):
+                cut[word] = head, word[len(head) :]
+        whole = words.difference(cut)
+        found = memory.learned(whole.union(*cut.values()))
+        return {word: found[word] for word in whole} | {word: found[head] + found[mark] for word, (head, mark) in cut.items()}
+
+    return computed
