@@ -139,8 +139,9 @@ def _merged(entries: DataFrame) -> DataFrame:
 def _blocks(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """(node, block) of every node in ``pairs``, so that nodes with common partners mostly share a block."""
     near = pairs.union(pairs.select("b", "a")).groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("home"))
-    weight = F.max(F.coalesce(F.octet_length("text"), F.lit(0)) + TEXT_WEIGHT)
-    near = docs.join(near, "node").groupBy("home", "node").agg(weight.alias("weight"))
+    # Weighed before the join, so that only numbers are shuffled and not the texts.
+    weights = docs.select("node", (F.coalesce(F.octet_length("text"), F.lit(0)) + TEXT_WEIGHT).alias("weight"))
+    near = weights.join(near, "node").groupBy("home", "node").agg(F.max("weight").alias("weight"))
 
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block, held = TaskContext.get().partitionId() << 40, 0
