@@ -34,7 +34,7 @@ SMALL = 64
 #: Lists up to this length are merged completely.
 SHORT_LIST = 8
 #: Texts are compared in blocks of about this many bytes; each text counts for some more than it has.
-BLOCK_WEIGHT, TEXT_WEIGHT = 1 << 19, 1 << 11
+BLOCK_WEIGHT, TEXT_WEIGHT = 1 << 21, 1 << 11
 
 
 @lru_cache(maxsize=4)
