@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridstack.llm.pieces import PieceEncoder, encoder, spaced_words, model_bytes
+from gridstack.llm.pieces import PieceEncoder, encoder, model_bytes, spaced_words
 from gridstack.llm.word_memory import slices
 
 

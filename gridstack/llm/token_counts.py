@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from gridstack.llm.pieces import encoder, spaced_words, model_bytes
+from gridstack.llm.pieces import encoder, model_bytes, spaced_words
 from gridstack.llm.word_memory import slices
 
 
