@@ -108,8 +108,9 @@ def _word_ids(definition: str) -> WordMemory:
         found = tokenizer.encode_batch_fast(other, add_special_tokens=False)
         return dict(zip(plain, map(ids.get, normal))) | {word: array("I", x.ids).tobytes() for word, x in zip(other, found)}
 
-    # The tokenizer parts letters from the marks after them.
-    parts = in_parts(encode, lambda left, right: left.isascii() and left.isalpha())
+    # The tokenizer parts letters from the marks after them, except in added tokens such as <|endoftext|>.
+    added = tuple(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    parts = in_parts(encode, lambda left, right: left.isascii() and left.isalpha(), added)
 
     def encode_utf8(words: set[bytes]) -> dict[bytes, bytes]:
         found = parts({word.decode() for word in words})

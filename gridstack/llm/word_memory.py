@@ -41,12 +41,12 @@ class WordMemory:
             yield map(found.__getitem__, text)
 
 
-def in_parts(compute: Callable[[set[str]], dict], apart: Callable[[str, str], bool]) -> Callable[[set[str]], dict]:
+def in_parts(compute: Callable[[set[str]], dict], apart: Callable[[str, str], bool], units: tuple[str, ...] = ()) -> Callable[[set[str]], dict]:
     """``compute`` for words that end in punctuation: the word before it and the punctuation are worked out alone.
 
     So "end", "end," and "end." take one piece of work.  ``apart`` tells
     whether a tokenizer never joins a word's last character with the mark after it.
-    Results of the two parts are added up.
+    Results of the two parts are added up.  Words that contain one of ``units`` are never cut.
     """
     memory = WordMemory(compute)
 
@@ -54,7 +54,7 @@ def in_parts(compute: Callable[[set[str]], dict], apart: Callable[[str, str], bo
         cut = {}
         for word in words:
             head = word.rstrip(string.punctuation)
-            if head and head != word and apart(head[-1], word[len(head)]):
+            if head and head != word and apart(head[-1], word[len(head)]) and not any(unit in word for unit in units):
                 cut[word] = head, word[len(head) :]
         whole = words.difference(cut)
         found = memory.learned(whole.union(*cut.values()))

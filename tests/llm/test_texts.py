@@ -171,6 +171,14 @@ def test_packed_ids_come_back(spark, data_dir, texts):
         start += len(own)
 
 
+def test_added_tokens_keep_their_single_id():
+    definition = packed_ids.tokenizer_json()
+    tokenizer = Tokenizer.from_str(definition)
+    words = [form.format(token) for token in ("<|startoftext|>", "<|endoftext|>") for form in ("{}", "end{}", "{}.", "end{}.", "{}end.", "{0}{0}")]
+    for word, ids in zip(words, next(packed_ids._word_ids(definition).results([[word.encode() for word in words]]))):
+        assert np.frombuffer(ids, np.uint32).tolist() == tokenizer.encode(word, add_special_tokens=False).ids
+
+
 def test_lattice_sums_over_all_ways_to_cut():
     keys = {p: lattice_score._hashes(lattice_score._codes([p]))[0, -1] for p in ("a", "b", "ab")}
     order = sorted(keys, key=keys.get)
