@@ -3,6 +3,8 @@
 One zstandard dictionary is built from good labelled text and one from bad.  A
 text of the good kind compresses better with the first, so the difference of
 the two compressed sizes, over the length of the text, tells the kinds apart.
+A long text is compressed in pieces, as it would otherwise soon be compared
+with its own start instead of the dictionaries.
 A logistic curve fitted to labelled texts turns it into a probability.
 """
 
@@ -24,6 +26,8 @@ DICTIONARY_BYTES = 112_640
 LEVEL = 3
 #: Bytes by which short texts are evened out.
 SMOOTHING = 64
+#: Texts are compressed in equal pieces of about this many bytes.
+PIECE = 4096
 
 
 def _dictionary(texts: list[bytes]) -> bytes:
@@ -34,6 +38,12 @@ def _dictionary(texts: list[bytes]) -> bytes:
         return b"\n".join(texts)[-DICTIONARY_BYTES:]
 
 
+def _pieces(data: bytes) -> list[bytes]:
+    """The whole of ``data`` in pieces of nearly equal size."""
+    n = max(1, round(len(data) / PIECE))
+    return [data[len(data) * i // n : len(data) * (i + 1) // n] for i in range(n)]
+
+
 @dataclass
 class CompressionModel:
     good: bytes
@@ -49,7 +59,8 @@ class CompressionModel:
         rows = []
         for text in texts:
             data = (text or "").encode()
-            a, b, n = len(good.compress(data)), len(bad.compress(data)), len(data) + SMOOTHING
+            a, b = (sum(len(kind.compress(piece)) for piece in _pieces(data)) for kind in (good, bad))
+            n = len(data) + SMOOTHING
             rows.append((1.0, 10 * (b - a) / n, math.log((min(a, b) + SMOOTHING) / n)))
         return np.array(rows).reshape(-1, 3)
 

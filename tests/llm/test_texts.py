@@ -203,6 +203,16 @@ def test_compression_tells_kinds_apart(spark):
     assert all((r.score > 0.5) == bool(r.doc_id % 2) for r in scores)
 
 
+def test_whole_of_a_long_text_is_judged(spark):
+    # Invented texts of two kinds; the long ones start like good text and go on as bad text, or are bad throughout.
+    rng = random.Random(2)
+    say = lambda letters, n=60: " ".join("".join(rng.choice(letters) for _ in range(4)) for _ in range(n))
+    rows = [(i, say("abcde") if i % 2 else say("abXYZ"), i % 2) for i in range(400)]
+    model = compression_quality.learn_quality(spark.createDataFrame(rows, "doc_id long, text string, quality int"))
+    good, bad = say("abcde", 50_000), say("abXYZ", 50_000)
+    assert (model.scores([good, say("abcde", 2000) + bad, bad]) > 0.5).tolist() == [True, False, False]
+
+
 def test_empty_table(spark, docs):
     none = docs.limit(0)
     for f in (exact_copies.drop_exact_copies, quality_rules.drop_outliers, similar_texts.drop_similar, mixing.mix_sources, piece_ids.encoded_documents, token_counts.with_token_counts):
