@@ -3,7 +3,9 @@
 Each document gets a few statistics of its text.  For every language and
 source, the minimum-covariance-determinant method estimates the usual
 statistics and how they vary together from the innermost part of the
-documents; those at a great Mahalanobis distance from it are rejected.
+documents; those at a great Mahalanobis distance from it are rejected.  Where a
+source has too few documents for an estimate, that of the whole language is
+used, and for a rare language that of all documents.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ BINS = 32
 CUTOFF = 20.0
 #: Least standard deviation of each statistic, so that a constant one doesn't reject every small change.
 FLOOR = 0.15
-#: Groups with fewer documents than this reject none.
+#: Groups with fewer documents than this are judged by the estimate of a wider one.
 MIN_GROUP = 30
 
 STATISTICS = ("word_length", "symbols", "lines", "repeats")
@@ -110,6 +112,21 @@ def core_estimates(points: DataFrame, core: float = CORE, steps: int = STEPS) ->
     return estimate
 
 
+def _pools(of: str = "of") -> Column:
+    """The groups that a document's language and source belong to, narrowest first."""
+    lang, source, none = F.col(f"{of}.lang"), F.col(f"{of}.source"), F.lit(None).cast("string")
+    levels = ((lang, source), (lang, none), (none, none))
+    return F.array(*[F.struct(F.lit(i).alias("level"), a.alias("lang"), b.alias("source")) for i, (a, b) in enumerate(levels)])
+
+
+def _narrowest(groups: DataFrame, estimate: DataFrame) -> DataFrame:
+    """For each group ``of`` of language and source, the estimate of its narrowest pool that has enough documents."""
+    values = [c for c in estimate.columns if c != "of"]
+    pools = groups.select("of", F.explode(_pools()).alias("pool")).join(estimate.withColumnRenamed("of", "pool"), "pool")
+    pools = pools.where((F.col("size") >= MIN_GROUP) | (F.col("pool.level") == 2))
+    return pools.groupBy("of").agg(F.min(F.struct("pool.level", *values)).alias("best")).select("of", *[f"best.{c}" for c in values])
+
+
 def judged(docs: DataFrame) -> DataFrame:
     """(row, doc_id, statistics, base_failed, distance, kept) for every document.
 
@@ -120,10 +137,10 @@ def judged(docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     rows = stored(rows.withColumn("base_failed", failed), "text-statistics")
     points = rows.select("*", *_features())
-    estimate = core_estimates(points.where("NOT base_failed"))
-    scored = points.join(estimate, "of", "left").withColumn("distance", _squared_distance() / F.col("edge"))
-    outlier = (F.col("size") >= MIN_GROUP) & (F.col("distance") > CUTOFF)
-    kept = ~F.col("base_failed") & ~F.coalesce(outlier, F.lit(False))
+    estimate = core_estimates(points.where("NOT base_failed").select(F.explode(_pools()).alias("of"), *STATISTICS))
+    nearest = stored(_narrowest(rows.select("of").distinct(), estimate), "group-estimates")
+    scored = points.join(nearest, "of", "left").withColumn("distance", _squared_distance() / F.col("edge"))
+    kept = ~F.col("base_failed") & ~F.coalesce(F.col("distance") > CUTOFF, F.lit(False))
     return scored.withColumn("kept", kept)
 
 

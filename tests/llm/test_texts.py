@@ -104,6 +104,16 @@ def test_outlier_is_dropped_and_usual_texts_stay(spark):
     assert kept == set(range(3, 90))
 
 
+def test_outliers_of_small_sources_and_rare_languages_are_dropped(spark):
+    # Invented words; the first document of each group is full of symbols.
+    rng = random.Random(1)
+    say = lambda end: " ".join("".join(rng.choice("abcdefg") for _ in range(rng.randint(2, 8))) + end for _ in range(80))
+    groups = [("en", f"s{k}") for k in range(8)] + [("fo", "s0"), (None, None)]
+    rows = [(10 * g + i, say("$$$" if i == 0 else ""), *group, 1) for g, group in enumerate(groups) for i in range(10)]
+    kept = {row.doc_id for row in quality_rules.drop_outliers(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert kept == {row[0] for row in rows if row[0] % 10}
+
+
 def test_mix_reaches_its_targets_and_repeats(spark, data_dir):
     rows = mixing.mixing_report(spark, data_dir).collect()
     assert sum({r.source_size: r.target for r in rows}.values()) == pytest.approx(1.5 * sum(r.size for r in rows))
