@@ -2,8 +2,9 @@
 
 Each document gets a few statistics of its text.  For every language and
 source, the minimum-covariance-determinant method estimates the usual
-statistics and how they vary together from the innermost part of the
-documents; those at a great Mahalanobis distance from it are rejected.  Where a
+statistics and how they vary together from the innermost half of the
+documents, so that copies and bad texts don't count as usual until they are
+most of a group.  Those at a great Mahalanobis distance are rejected.  Where a
 source has too few documents for an estimate, that of the whole language is
 used, and for a rare language that of all documents.
 """
@@ -17,12 +18,12 @@ from gridstack.llm.columns import row_key, stored, text_of, words
 
 #: Base limits: least number of words, and most words (per cent) in repeated windows.
 MIN_WORDS, MAX_REPEATED = 50, 50
-#: Part of the documents that the estimate rests on, and the number of concentration steps.
-CORE, STEPS = 0.75, 4
-#: Distances are sorted into this many bins for each unit of ln(1 + squared distance).
+#: Number of concentration steps.
+STEPS = 5
+#: Bins for each unit of ln(1 + squared distance), and for each unit of a statistic where medians are taken.
 BINS = 32
 #: Squared distance, in units of the core's edge, from which a document is an outlier.
-CUTOFF = 20.0
+CUTOFF = 80.0
 #: Least standard deviation of each statistic, so that a constant one doesn't reject every small change.
 FLOOR = 0.15
 #: Groups with fewer documents than this are judged by the estimate of a wider one.
@@ -86,26 +87,43 @@ def _squared_distance() -> Column:
     return sum((row * row for row in rows), F.lit(0.0))
 
 
-def core_estimates(points: DataFrame, core: float = CORE, steps: int = STEPS) -> DataFrame:
+def _medians(points: DataFrame) -> DataFrame:
+    """A first estimate of every group: medians ``m0..``, and W from the median deviations, to the width of a bin."""
+    d = range(len(STATISTICS))
+    places = F.array(*[F.struct(F.lit(i).alias("i"), F.floor(BINS * F.col(a)).alias("at")) for i, a in enumerate(STATISTICS)])
+    bins = points.select("of", F.explode(places).alias("x")).groupBy("of", "x.i", "x.at").agg(F.count("*").alias("n"))
+    bins = bins.withColumns({"size": F.expr("sum(n) OVER (PARTITION BY of, i)"), "upto": F.expr("sum(n) OVER (PARTITION BY of, i ORDER BY at)")})
+    bins = bins.withColumn("middle", F.expr("min(CASE WHEN 2 * upto >= size THEN at END) OVER (PARTITION BY of, i)"))
+    bins = bins.withColumn("off", F.abs(F.col("at") - F.col("middle")))
+    bins = bins.withColumn("within", F.expr("sum(n) OVER (PARTITION BY of, i ORDER BY off)")).where("2 * within >= size")
+    found = bins.groupBy("of", "i").agg(F.first("middle").alias("middle"), F.min("off").alias("off"))
+    # 1.4826 median deviations are a standard deviation where values are normally distributed.
+    weight = 1 / F.greatest(1.4826 * F.col("off") / BINS, F.lit(FLOOR))
+    of_each = lambda i, value: F.max(F.when(F.col("i") == i, value))
+    middles = [of_each(i, (F.col("middle") + 0.5) / BINS).alias(f"m{i}") for i in d]
+    weights = [(of_each(i, weight) if i == j else F.lit(0.0)).alias(f"w{i}_{j}") for i in d for j in range(i + 1)]
+    return found.groupBy("of").agg(*middles, *weights)
+
+
+def core_estimates(points: DataFrame, steps: int = STEPS) -> DataFrame:
     """Minimum-covariance-determinant estimate of every group ``of`` of ``points``.
 
-    Starts from all points of a group.  Each step takes the share ``core`` of
-    them that lies nearest and estimates anew from these, which never raises
-    the determinant of the covariance.  Points are summed by group and distance
-    bin before the shuffle, so a group of any size is a few hundred rows.
+    Equal points of a group count once.  Starts from medians.  Each step takes
+    the half of the points that lies nearest (in tiny groups more, five at
+    least) and estimates anew from these.  Points are summed by group and
+    distance bin before the shuffle, so a group of any size is a few hundred rows.
     """
     d = range(len(STATISTICS))
     moments = {f"s{i}": F.col(a) for i, a in enumerate(STATISTICS)}
     moments |= {f"s{i}_{j}": F.col(STATISTICS[i]) * F.col(STATISTICS[j]) for i in d for j in range(i + 1)}
-    estimate = None
-    for step in range(steps + 1):
-        if estimate is None:
-            binned = points.withColumn("bin", F.lit(0))
-        else:
-            binned = points.join(estimate, "of").withColumn("bin", F.floor(BINS * F.log1p(_squared_distance())).cast("int"))
+    points = stored(points.select("of", *STATISTICS).distinct(), "distinct-statistics")
+    estimate = stored(_medians(points), "median-estimates")
+    for step in range(steps):
+        binned = points.join(estimate, "of").withColumn("bin", F.floor(BINS * F.log1p(_squared_distance())).cast("int"))
         bins = binned.groupBy("of", "bin").agg(F.count("*").alias("n"), *[F.sum(v).alias(k) for k, v in moments.items()])
         bins = bins.withColumn("size", F.expr("sum(n) OVER (PARTITION BY of)"))
-        inner = bins.withColumn("before", F.expr("sum(n) OVER (PARTITION BY of ORDER BY bin) - n")).where(F.col("before") < F.col("size") * core)
+        core = F.floor((F.col("size") + len(STATISTICS) + 1) / 2)
+        inner = bins.withColumn("before", F.expr("sum(n) OVER (PARTITION BY of ORDER BY bin) - n")).where(F.col("before") < core)
         edge = F.expm1((F.max("bin") + 1) / BINS).alias("edge")
         sums = inner.groupBy("of").agg(edge, F.max("size").alias("size"), F.sum("n").alias("n"), *[F.sum(k).alias(k) for k in moments])
         estimate = stored(_inverse_factor(sums), f"core-estimates-{step}")

@@ -114,6 +114,16 @@ def test_outliers_of_small_sources_and_rare_languages_are_dropped(spark):
     assert kept == {row[0] for row in rows if row[0] % 10}
 
 
+def test_many_bad_texts_do_not_pass_as_usual(spark):
+    # Invented words; a third of one source are copies of one bad text, a third of the other are different bad texts.
+    rng = random.Random(1)
+    say = lambda end: " ".join("".join(rng.choice("abcdefg") for _ in range(rng.randint(2, 8))) + end for _ in range(80))
+    copy = say("$$$")
+    rows = [(i, say("") if i % 3 else copy if i < 120 else say("$$$"), "en", f"s{i // 120}", 1) for i in range(240)]
+    kept = {row.doc_id for row in quality_rules.drop_outliers(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert kept == {i for i in range(240) if i % 3}
+
+
 def test_mix_reaches_its_targets_and_repeats(spark, data_dir):
     rows = mixing.mixing_report(spark, data_dir).collect()
     assert sum({r.source_size: r.target for r in rows}.values()) == pytest.approx(1.5 * sum(r.size for r in rows))
