@@ -125,7 +125,8 @@ def host_templates(pages: DataFrame) -> DataFrame:
     size = F.floor(F.octet_length("html") / SIZE_CLASS)
     drawn = [F.min(F.struct(size, F.xxhash64("html", F.lit(seed)).alias("key"))).getField("key") for seed in (1, 2)]
     keys = named.groupBy("host").agg(F.array(*drawn).alias("keys"))
-    picked = keys.select("host", F.posexplode("keys").alias("seed", "key"))
+    # Read back, the table has a known size, and while it is small the pages stay where they are.
+    picked = stored(keys.select("host", F.posexplode("keys").alias("seed", "key")), "page-reference-keys")
     # The hash of each seed finds its page again; equal pages are one reference.
     found = named.withColumn("hashes", F.array(*(F.xxhash64("html", F.lit(seed)) for seed in (1, 2)))).join(picked, "host")
     references = found.where(F.get("hashes", "seed") == F.col("key")).groupBy("host", "seed").agg(F.min("html").alias("reference"))
