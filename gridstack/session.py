@@ -12,9 +12,14 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 _SESSION_DEFAULTS = {
     # All instants are UTC; dates derived from them are UTC dates.
     "spark.sql.session.timeZone": "UTC",
@@ -51,6 +56,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def at_once(*jobs: Callable[[], T], threads: int = 4) -> list[T]:
+    """Run independent Spark jobs side by side; their results in order."""
+    with ThreadPoolExecutor(threads) as pool:
+        return [run.result() for run in [pool.submit(job) for job in jobs]]
+
+
 def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime())
@@ -82,3 +93,26 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = hadoop_fs(spark, path)
     names = (s.getPath().getName() for s in fs.listStatus(jpath)) if fs.exists(jpath) else ()
     return sorted(name for name in names if name[0] not in "._")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that appears under its name only when it is whole."""
+    fs, jpath = hadoop_fs(spark, path)
+    part = hadoop_fs(spark, f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}")[1]
+    out = fs.create(part, False)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+    if not fs.rename(part, jpath):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    fs, jpath = hadoop_fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

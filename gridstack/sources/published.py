@@ -5,10 +5,10 @@ have deleted the old files).  Each refresh writes a new folder::
 
     <root>/<name>/v<nanoseconds>-<id>/ts_day=YYYY-MM-DD/part-*.parquet
 
-and readers resolve ``<name>`` to the newest version that carries Spark's
-``_SUCCESS`` marker.  Readers of the previous version are unaffected, a
-stopped or failed refresh is invisible, and stale days of an earlier version
-can never leak into a new one.
+and a release, one small file, says which version of each table is current.
+Readers go through the newest release.  Readers of the previous one are
+unaffected, a stopped or failed refresh is invisible, and stale days of an
+earlier version can never leak into a new one.
 """
 
 from __future__ import annotations
@@ -55,11 +55,13 @@ def publish(
     spark = df.sparkSession
     session.prepare(spark)
     path = f"{root.rstrip('/')}/{name}/{_version_name()}"
-    spark.createDataFrame([(df.schema.json(),)], "value string").coalesce(1).write.text(_schema_path(path))
+    session.write_text(spark, _schema_path(path), df.schema.json())
     out = df
     keys = ([partition_by] if partition_by else []) + list(sort_by)
     if keys:
-        out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        # A given number keeps small days apart: each is a file of its own, and files take most of the time.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        out = out.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -67,30 +69,28 @@ def publish(
     return path
 
 
+def declare(spark: SparkSession, root: str, name: str, schema: T.StructType) -> str:
+    """Make an empty version of table ``name`` with the given columns; return its path."""
+    path = f"{root.rstrip('/')}/{name}/{_version_name()}"
+    session.write_text(spark, _schema_path(path), schema.json())
+    fs, folder = session.hadoop_fs(spark, path)
+    fs.mkdirs(folder)
+    return path
+
+
 def _schema_path(version: str) -> str:
     table, _, name = version.rpartition("/")
     return f"{table}/_schemas/{name}"
 
 
-def read_version(spark: SparkSession, path: str) -> DataFrame:
-    """Read one version with the schema it was published with, so that an empty table reads back as one."""
-    schema = json.loads(spark.read.text(_schema_path(path), wholetext=True).first()["value"])
-    return spark.read.schema(T.StructType.fromJson(schema)).parquet(path)
-
-
-def versions(spark: SparkSession, root: str, name: str) -> list[str]:
-    """Complete versions of ``name``, oldest first."""
-    base = f"{root.rstrip('/')}/{name}"
-    done = []
-    for v in session.list_dirs(spark, base):
-        if v.startswith("v") and session.path_exists(spark, f"{base}/{v}/_SUCCESS"):
-            done.append(f"{base}/{v}")
-    return done
+def version_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The schema, column comments included, that a version was published with."""
+    return T.StructType.fromJson(json.loads(session.read_text(spark, _schema_path(path))))
 
 
-def newest_version(spark: SparkSession, root: str, name: str) -> str | None:
-    found = versions(spark, root, name)
-    return found[-1] if found else None
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    """Read one version with the schema it was published with, so that an empty table reads back as one."""
+    return spark.read.schema(version_schema(spark, path)).parquet(path)
 
 
 def read_published(
@@ -100,16 +100,13 @@ def read_published(
     ts_from=None,
     ts_to=None,
 ) -> DataFrame:
-    """Read the newest complete version of ``name``.
+    """Read ``name`` as of the newest release.
 
     ``ts_from``/``ts_to`` (inclusive) filter on ``ts`` and, for day-partitioned
     tables, on ``ts_day`` too, so that partitions outside the range are pruned.
     """
     session.prepare(spark)
-    path = newest_version(spark, root, name)
-    if path is None:
-        raise FileNotFoundError(f"no complete version of {name!r} under {root}")
-    df = read_version(spark, path)
+    df = read_release_table(spark, root, name)
     has_day = DAY_COLUMN in df.columns
     if ts_from is not None:
         lo = F.lit(str(ts_from)).cast("timestamp")
@@ -128,24 +125,25 @@ RELEASES = "_releases"
 
 
 def write_release(spark: SparkSession, root: str, paths: dict[str, str]) -> str:
-    """Write the manifest that makes already-written versions one release."""
-    manifest = spark.createDataFrame(sorted(paths.items()), "name string, path string")
+    """Make already-written versions the current ones, all at once.
+
+    A release is one small file.  Tables that ``paths`` doesn't name keep the
+    version that they had.  One writer at a time is expected.
+    """
     release = f"{root.rstrip('/')}/{RELEASES}/{_version_name()}"
-    manifest.coalesce(1).write.json(release)
+    session.write_text(spark, release, json.dumps(newest_release(spark, root) | paths, indent=1))
     return release
 
 
 def newest_release(spark: SparkSession, root: str) -> dict[str, str]:
-    """Name -> version path of the newest complete release (empty if none)."""
-    found = versions(spark, root, RELEASES)
-    if not found:
-        return {}
-    rows = spark.read.schema("name string, path string").json(found[-1]).collect()
-    return {r["name"]: r["path"] for r in rows}
+    """Name -> version path of the newest release (empty if none)."""
+    base = f"{root.rstrip('/')}/{RELEASES}"
+    found = session.list_names(spark, base)
+    return json.loads(session.read_text(spark, f"{base}/{found[-1]}")) if found else {}
 
 
 def read_release_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` as of the newest complete release."""
+    """Read table ``name`` as of the newest release."""
     paths = newest_release(spark, root)
     if name not in paths:
         raise FileNotFoundError(f"table {name!r} is not in the newest release under {root}")
