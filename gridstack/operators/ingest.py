@@ -50,21 +50,23 @@ def winning_readings(fetches: DataFrame, readings: DataFrame, feeds: Iterable[st
     return r.join(w, "fetch_id")
 
 
-def measure_name(feed_name: str, label: Column | str = "label", metric: Column | str = "metric") -> Column:
+def measure_name(feed_name: str, label: str = "label", metric: str = "metric") -> Column:
     """The measure column a reading fills, or NULL for an unknown label.
 
     Fixed-label feeds match the normalised label; the generation feed uses
     ``snake(label) + '_' + snake(metric)`` and keeps only the 19 measures.
+    Labels in their usual spelling are matched first, and only the others go
+    through regular expressions.
     """
     f = get_feed(feed_name)
     if f.by_snake_name:
+        usual = F.translate(F.lower(F.concat_ws("_", label, metric)), " /-", "___")
         name = F.concat(snake(label), F.lit("_"), snake(metric))
-        return F.when(name.isin(list(f.measures)), name)
-    norm = normalize_label(label)
-    expr = None
-    for lab, meas in f.labels.items():
-        expr = F.when(norm == lab, F.lit(meas)) if expr is None else expr.when(norm == lab, F.lit(meas))
-    return expr
+        known = list(f.measures)
+        return F.when(F.col(metric).isNotNull() & usual.isin(known), usual).when(name.isin(known), name)
+    spellings = [(F.lower(label), lab, meas) for lab, meas in f.labels.items()]
+    spellings += [(normalize_label(label), lab, meas) for lab, meas in f.labels.items()]
+    return F.coalesce(*(F.when(spelled == lab, F.lit(meas)) for spelled, lab, meas in spellings))
 
 
 def unit_path_columns(logical_date: Column | str = "logical_date") -> list[Column]:
@@ -96,6 +98,15 @@ def landing_rows(unit_readings: DataFrame, feed_name: str) -> DataFrame:
     return g.select("ts", "country_code", *f.measures, *unit_path_columns())
 
 
+def landed_row_counts(unit_readings: DataFrame) -> DataFrame:
+    """(unit, landed_rows) that ``landing_rows`` makes of the winning readings of all feeds.
+
+    The slots of one unit are a day's, so they fit into one set.
+    """
+    known = unit_readings.where(known_measure().isNotNull())
+    return known.groupBy(*UNIT).agg(F.size(F.collect_set(F.struct("ts"))).cast("long").alias("landed_rows"))
+
+
 def units_without_ok(fetches: DataFrame, feeds: Iterable[str] | None = None) -> DataFrame:
     """Units in the log that never got an ``ok`` answer, with their call count."""
     f = unique_fetches(fetches)

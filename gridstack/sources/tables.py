@@ -52,6 +52,8 @@ READINGS_SCHEMA = T.StructType(
     ]
 )
 
+RECEIPTS_SCHEMA = T.StructType([T.StructField("fetch_id", T.LongType(), False), T.StructField("row_count", T.LongType(), True)])
+
 PATH_COLUMNS = ("year", "month", "day")
 
 
@@ -85,6 +87,10 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "readings", READINGS_SCHEMA)
 
 
+def read_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _read(spark, data_dir, "receipts", RECEIPTS_SCHEMA)
+
+
 def read_feed(spark: SparkSession, data_dir: str, feed_name: str) -> DataFrame:
     """A landed feed exported as one table with year, month, day columns."""
     return _read(spark, data_dir, feed_name, feed_schema(FEEDS[feed_name]))
