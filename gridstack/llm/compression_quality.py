@@ -20,6 +20,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridstack.llm.columns import stored
+
 #: Labelled texts of each class that are gathered to learn from, half of them for the dictionary.
 SAMPLE = 1500
 DICTIONARY_BYTES = 112_640
@@ -80,17 +82,18 @@ class CompressionModel:
         return 1 / (1 + np.exp(-np.clip(self.features(texts) @ np.array(self.weights), -30, 30)))
 
 
-def learn_quality(labelled: DataFrame, sample: int = SAMPLE) -> CompressionModel:
-    """Learn from (doc_id, text, quality) rows.
+def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> CompressionModel:
+    """Learn from documents (doc_id, text) and labels (doc_id, quality).
 
     Of each class, the ``sample`` texts whose ids have the smallest hashes are
-    gathered.  Without labels, every text gets the same score.
+    gathered.  Only ids are joined to find them, and the texts are scanned
+    where they are.  Without labels, every text gets the same score.
     """
-    picked = labelled.select("doc_id", "quality").where("quality IN (0, 1)")
+    picked = stored(docs.select("doc_id").join(labels.where("quality IN (0, 1)").select("doc_id", "quality"), "doc_id"), "labelled-ids")
     counts = {row["quality"]: row["count"] for row in picked.groupBy("quality").count().collect()}
     order = F.xxhash64("doc_id")
     ids = picked.where("quality = 1").orderBy(order).limit(sample).union(picked.where("quality = 0").orderBy(order).limit(sample))
-    rows = labelled.join(F.broadcast(ids), ["doc_id", "quality"]).select("quality", F.coalesce("text", F.lit("")), order).collect()
+    rows = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("quality", F.coalesce("text", F.lit("")), order).collect()
     rows = sorted(rows, key=lambda row: (row[2], row[1]))
     texts = {q: [row[1] for row in rows if row[0] == q] for q in (0, 1)}
     model = CompressionModel(*(_dictionary([t.encode() for t in texts[q][::2] if t]) for q in (1, 0)))
@@ -115,6 +118,6 @@ def quality_score_report(spark: SparkSession, data_dir: str, threshold: float =
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    model = learn_quality(docs.join(labels.where(~held_out), "doc_id"))
+    model = learn_quality(docs, labels.where(~held_out))
     scored = with_quality_score(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
