@@ -37,6 +37,14 @@ def row_key(id_column: str = "doc_id", text_column: str = "text") -> Column:
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(F.col(text_column)).alias("tag"))
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the session's shared folder and read it back.
 

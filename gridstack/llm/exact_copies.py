@@ -17,7 +17,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridstack.llm.columns import lower_ascii, row_key, stored, text_of
+from gridstack.llm.columns import lower_ascii, row_key, spare_name, stored, text_of
 
 BLOCK_BYTES = 8192
 
@@ -100,9 +100,10 @@ def exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``docs`` with one document of each group of equal texts, all columns kept."""
-    keep = exact_copies(docs, block_bytes).where("kept").select(F.col("row").alias("_row"))
-    kept = docs.withColumn("_row", row_key()).join(keep, "_row", "left_semi")
-    return kept.dropDuplicates(["_row"]).drop("_row")
+    row = spare_name(docs, "row")
+    keep = exact_copies(docs, block_bytes).where("kept").select(F.col("row").alias(row))
+    kept = docs.withColumn(row, row_key()).join(keep, row, "left_semi")
+    return kept.dropDuplicates([row]).drop(row)
 
 
 def exact_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:

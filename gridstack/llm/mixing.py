@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridstack.llm.columns import row_key, stored, text_of, words
+from gridstack.llm.columns import row_key, spare_name, stored, text_of, words
 
 BLOCKS = 1024
 #: Output shards are two to this power.
@@ -150,10 +150,11 @@ def mix_sources(docs: DataFrame, levels: int = LEVELS, seed: int = SEED) -> Data
     """
     sized = sized_documents(docs)
     plan = mixing_plan(sized, source_targets(sized), levels, seed).distinct()
-    plan = plan.select(F.col("row").alias("_row"), F.col("pass").alias("_pass"), F.col("shard").alias("_shard"))
-    mixed = docs.withColumn("_row", row_key()).join(plan, "_row")
-    mixed = mixed.repartition("_shard").sortWithinPartitions("_shard", F.xxhash64(F.lit(seed), "_row", "_pass"))
-    return mixed.drop("_row", "_pass", "_shard")
+    row, place = spare_name(docs, "row"), spare_name(docs, "place")
+    shuffled = F.struct("shard", F.xxhash64(F.lit(seed), "row", "pass"))
+    mixed = docs.withColumn(row, row_key()).join(plan.select(F.col("row").alias(row), shuffled.alias(place)), row)
+    # By range, a shard takes as many tasks as its documents need.
+    return mixed.repartitionByRange(place).sortWithinPartitions(place).drop(row, place)
 
 
 def mixing_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridstack.llm.columns import row_key, stored, text_of, words
+from gridstack.llm.columns import row_key, spare_name, stored, text_of, words
 
 #: Base limits: least number of words, and most words (per cent) in repeated windows.
 MIN_WORDS, MAX_REPEATED = 50, 50
@@ -164,8 +164,9 @@ def judged(docs: DataFrame) -> DataFrame:
 
 def drop_outliers(docs: DataFrame) -> DataFrame:
     """``docs`` without those that the quality rules reject, all columns kept."""
-    keep = judged(docs).where("kept").select(F.col("row").alias("_row")).distinct()
-    return docs.withColumn("_row", row_key()).join(keep, "_row", "left_semi").drop("_row")
+    row = spare_name(docs, "row")
+    keep = judged(docs).where("kept").select(F.col("row").alias(row)).distinct()
+    return docs.withColumn(row, row_key()).join(keep, row, "left_semi").drop(row)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridstack.llm.columns import stored
+from gridstack.llm.columns import row_key, spare_name, stored
 from gridstack.llm.shingles import mixed, shingle_sets
 
 #: Sets up to this size are looked up by single shingles.
@@ -243,9 +243,18 @@ def _nodes(docs: DataFrame) -> DataFrame:
 
 
 def drop_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with the first document of each group of near copies, all columns kept."""
-    groups = similar_groups(_nodes(docs), width, percent).where("node = component").select(F.col("node").alias("_node")).distinct()
-    return docs.withColumn("_node", F.coalesce("doc_id", F.xxhash64("text"))).join(groups, "_node", "left_semi").drop("_node")
+    """``docs`` with the first document of each group of near copies, all columns kept.
+
+    Rows that repeat an id with another text are documents of their own.
+    """
+    row, node, other = (spare_name(docs, name) for name in ("row", "node", "other"))
+    keys = docs.select(row_key().alias(row)).distinct()
+    others = keys.join(keys.groupBy(f"{row}.id").agg(F.min(row).alias(row)), row, "left_anti")
+    others = stored(others.select(row, F.xxhash64(row).alias(other)), "repeated-ids")
+    named = docs.withColumn(row, row_key()).join(others, row, "left")
+    named = named.withColumn(node, F.coalesce(other, "doc_id", F.xxhash64("text"))).drop(row, other)
+    groups = similar_groups(named.select(F.col(node).alias("node"), "text"), width, percent)
+    return named.join(groups.where("node = component").select(F.col("node").alias(node)).distinct(), node, "left_semi").drop(node)
 
 
 def similar_text_report(spark: SparkSession, data_dir: str, width: int = 4, percent: int = 85) -> DataFrame:

@@ -25,9 +25,12 @@ def with_slot(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
     return docs.withColumn("slot", F.pmod(key, F.lit(slots)).cast("int"))
 
 
-def slot_sizes(records: DataFrame) -> DataFrame:
-    """(slot, bytes, rows) of records that have a ``slot`` and a ``size``."""
-    return records.groupBy("slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
+def slot_sizes(records: DataFrame, slots: int = SLOTS) -> DataFrame:
+    """(slot, bytes, rows) of every slot, empty ones too, for records that have a ``slot`` and a ``size``."""
+    held = records.groupBy("slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
+    every = records.sparkSession.range(slots).select(F.col("id").cast("int").alias("slot"))
+    none = F.lit(0).cast("long")
+    return every.join(held, "slot", "left").select("slot", F.coalesce("bytes", none).alias("bytes"), F.coalesce("rows", none).alias("rows"))
 
 
 def _fill(slots: Column, loads: Column) -> Column:
@@ -38,7 +41,7 @@ def _fill(slots: Column, loads: Column) -> Column:
         shard = F.array_position(state["loads"], F.array_min(state["loads"])).cast("int") - 1
         put = F.struct(slot["slot"].alias("slot"), shard.alias("shard"))
         return F.struct(
-            F.transform(state["loads"], lambda x, i: F.when(i == shard, x + slot["bytes"]).otherwise(x)).alias("loads"),
+            F.transform(state["loads"], lambda x, i: F.when(i == shard, x + F.greatest(slot["bytes"], F.lit(1))).otherwise(x)).alias("loads"),
             F.concat(state["placed"], F.array(put)).alias("placed"),
         )
 
@@ -101,7 +104,7 @@ def shard_report(spark: SparkSession, data_dir: str, shards: int = 40, slots: in
         "doc_id", "slot", (F.length(data) + RECORD_BYTES).cast("long").alias("size"), F.crc32(data).alias("text_crc32")
     )
     records = stored(records, "sharded-records")
-    sizes = stored(slot_sizes(records), "slot-sizes")
+    sizes = stored(slot_sizes(records, slots), "slot-sizes")
     slot_map = stored(assign_slots(sizes, shards), "slot-map")
     before = "coalesce(sum(rows) OVER (PARTITION BY shard ORDER BY slot ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
     places = slot_map.join(sizes.select("slot", "rows"), "slot").select("slot", "shard", F.expr(before).alias("first"))

@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gridstack import session
@@ -155,6 +156,30 @@ def test_new_shards_take_slots_and_the_rest_stay(spark):
     assert all(new[r.slot].shard in (r.shard, 4) for r in old.collect())
 
 
+def test_a_map_made_from_some_documents_takes_all(spark):
+    docs = spark.createDataFrame([(i, "x" * (i % 50)) for i in range(1000)], "doc_id long, text string")
+    sizes = slots.slot_sizes(slots.with_slot(docs.where("doc_id < 500")).withColumn("size", F.length("text")))
+    shards = slots.shard(docs, slots.assign_slots(sizes, 4)).groupBy("shard").count().collect()
+    assert sum(row["count"] for row in shards) == 1000 and len(shards) == 4 and min(row["count"] for row in shards) > 150
+
+
+def test_texts_that_share_an_id_are_told_apart(spark):
+    # Invented texts: row 2 is a near copy of row 1, and a clean text has the same id.
+    words = [f"w{i}" for i in range(200)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:-1], "end"])), (2, "a clean text of its own that nobody else wrote"), (None, None)]
+    kept = similar_texts.drop_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.text for row in kept} == {rows[0][1], rows[2][1], None}
+
+
+def test_columns_with_the_helpers_names_stay(docs):
+    extra = ("row", "node", "other", "place", "shard", "pass", "_row")
+    wide = docs.select("*", *(F.lit(name).alias(name) for name in extra))
+    for f in (exact_copies.drop_exact_copies, quality_rules.drop_outliers, similar_texts.drop_similar, mixing.mix_sources):
+        found = f(wide)
+        assert found.columns == wide.columns, f
+        assert all(row[name] == name for row in found.collect() for name in extra), f
+
+
 def test_near_copies_equal_brute_force(docs, texts):
     def shingles(text, width=4):
         words = WORD.findall(lower(text))
@@ -218,7 +243,7 @@ def test_compression_tells_kinds_apart(spark):
     say = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(4)) for _ in range(60))
     rows = [(i, say("abcde") if i % 2 else say("XYZ!#"), i % 2) for i in range(200)]
     table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    model = compression_quality.learn_quality(table.where("doc_id < 120"))
+    model = compression_quality.learn_quality(table.where("doc_id < 120"), table)
     scores = compression_quality.with_quality_score(table.where("doc_id >= 120"), model).collect()
     assert all((r.score > 0.5) == bool(r.doc_id % 2) for r in scores)
 
@@ -228,7 +253,8 @@ def test_whole_of_a_long_text_is_judged(spark):
     rng = random.Random(2)
     say = lambda letters, n=60: " ".join("".join(rng.choice(letters) for _ in range(4)) for _ in range(n))
     rows = [(i, say("abcde") if i % 2 else say("abXYZ"), i % 2) for i in range(400)]
-    model = compression_quality.learn_quality(spark.createDataFrame(rows, "doc_id long, text string, quality int"))
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = compression_quality.learn_quality(table, table)
     good, bad = say("abcde", 50_000), say("abXYZ", 50_000)
     assert (model.scores([good, say("abcde", 2000) + bad, bad]) > 0.5).tolist() == [True, False, False]
 
