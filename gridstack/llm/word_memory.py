@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 #: Characters of text that are worked on at a time, beside one longest text.
 SLICE = 1 << 21
-#: Distinct words that a worker keeps before it starts afresh.
+#: Distinct words that a worker keeps, about.
 REMEMBERED = 500_000
 
 
@@ -22,17 +22,23 @@ def slices(texts: list[str | None]) -> Iterator[slice]:
 
 
 class WordMemory:
+    """Results of words.  When half the memory is full, what wasn't asked for since the other half was filled is forgotten."""
+
     def __init__(self, compute: Callable[[set[str]], dict]):
         self.compute = compute
-        self.found: dict = {}
+        self.recent: dict = {}
+        self.earlier: dict = {}
 
     def learned(self, words: set) -> dict:
         """A table with the results of ``words`` and maybe others."""
-        new = words.difference(self.found)
-        if len(self.found) + len(new) > REMEMBERED:
-            self.found, new = {}, words
-        self.found.update(self.compute(new))
-        return self.found
+        found = self.recent
+        new = words.difference(found)
+        known = new.intersection(self.earlier)
+        found.update((word, self.earlier[word]) for word in known)
+        found.update(self.compute(new.difference(known)))
+        if len(found) > REMEMBERED // 2:
+            self.recent, self.earlier = {}, found
+        return found
 
     def results(self, texts: list[list]) -> Iterator[Iterator]:
         """For each text, the results of its words in order; new words of all texts are worked out together."""
