@@ -62,7 +62,6 @@ class Feed:
     day_offset: int = 0
     required: tuple[str, ...] = ("ts", "country_code")
     measures_required: bool = False
-    catches_up: bool = False
 
     @property
     def by_snake_name(self) -> bool:
@@ -80,14 +79,12 @@ LOAD_FORECAST = Feed(
     ("forecasted_load",),
     {"forecasted load": "forecasted_load"},
     day_offset=1,
-    catches_up=True,
 )
 WIND_SOLAR = Feed(
     "wind_and_solar_forecast",
     ("solar", "wind_offshore", "wind_onshore"),
     {"solar": "solar", "wind offshore": "wind_offshore", "wind onshore": "wind_onshore"},
     day_offset=1,
-    catches_up=True,
 )
 GENERATION = Feed("generation", GENERATION_MEASURES, measures_required=True)
 

@@ -5,7 +5,6 @@ from gridstack.functions.columns import (
     day_index,
     import_date,
     logical_date,
-    minutes_between,
     nan_to_null,
     normalize_label,
     snake,
@@ -18,7 +17,6 @@ __all__ = [
     "day_index",
     "import_date",
     "logical_date",
-    "minutes_between",
     "nan_to_null",
     "normalize_label",
     "snake",

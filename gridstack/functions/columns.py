@@ -58,11 +58,6 @@ def day_index(ts="ts") -> Column:
     return F.datediff(F.to_date(_col(ts)), F.lit("1970-01-01").cast("date"))
 
 
-def minutes_between(a, b) -> Column:
-    """(b - a) in minutes as a double."""
-    return (F.unix_micros(_col(b)) - F.unix_micros(_col(a))) / F.lit(60_000_000.0)
-
-
 def country_of_zone(zone="country_code") -> Column:
     """Country prefix of a zone code: text before the first underscore."""
     return F.substring_index(_col(zone), "_", 1)

@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from gridstack.feeds import GENERATION, LOAD_FORECAST, WIND_SOLAR, feed as get_feed
 from gridstack.functions import import_date
 
-# Value types of the long forecast view, in the order they are emitted.
-FORECAST_TYPES = ("consumption", "solar", "wind_offshore", "wind_onshore")
-
 
 def source_view(landed: DataFrame, feed_name: str) -> DataFrame:
     """Landed rows with the logical date turned into a zoneless ``import_date``."""
@@ -85,4 +82,4 @@ def forecast_by_type(fact_rows: DataFrame, ordered: bool = True) -> DataFrame:
     return long
 
 
-__all__ = ["FORECAST_TYPES", "GENERATION", "fact", "fact_forecast", "forecast_by_type", "source_view", "stage"]
+__all__ = ["GENERATION", "fact", "fact_forecast", "forecast_by_type", "source_view", "stage"]

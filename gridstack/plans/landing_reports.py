@@ -59,11 +59,14 @@ def resolution_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def completeness_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Present and missing slots per feed, zone and UTC day (empty days included)."""
+    """Present and missing slots per feed, zone and UTC day (empty days included).
+
+    Zones read more often than once a minute have no interval to count by and are left out.
+    """
     t = landed(spark, data_dir)
     parts = []
     for name in FEED_ORDER:
-        res = resolution_by_zone(t[name], name).where(F.col("resolution_minutes").isNotNull())
+        res = resolution_by_zone(t[name], name).where(F.col("resolution_minutes") > 0)
         ts = distinct_ts(t[name])
         present = ts.groupBy("country_code", utc_date("ts").alias("data_date")).agg(
             F.count(F.lit(1)).alias("present_slots")
@@ -86,11 +89,14 @@ def completeness_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gap_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run of missing slots inside each zone's series, per feed."""
+    """Every run of missing slots inside each zone's series, per feed.
+
+    Zones read more often than once a minute have no interval to count by and are left out.
+    """
     t = landed(spark, data_dir)
     parts = []
     for name in FEED_ORDER:
-        res = resolution_by_zone(t[name], name).where(F.col("resolution_minutes").isNotNull())
+        res = resolution_by_zone(t[name], name).where(F.col("resolution_minutes") > 0)
         res = res.select("country_code", F.col("resolution_minutes").alias("r"))
         p = ser.with_zone_values(ser.with_previous(distinct_ts(t[name]), ["country_code"]), res)
         step = F.col("r") * F.lit(MINUTE_US)

@@ -8,10 +8,11 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from gridstack.feeds import ACTUAL_LOAD
-from gridstack.plans import seeds, warehouse
+from gridstack.feeds import ACTUAL_LOAD, FEEDS
+from gridstack.plans import ingest, landing_reports, models, seeds, warehouse
+from gridstack.sources import published
 from gridstack.sources.landing import feed_path, read_landing
-from gridstack.sources.tables import feed_schema
+from gridstack.sources.tables import FETCHES_SCHEMA, READINGS_SCHEMA, feed_schema
 
 
 def test_calendar_of_an_empty_landing_ends_this_year(spark, scratch):
@@ -35,3 +36,47 @@ def test_nanosecond_files_keep_every_microsecond(spark, scratch):
     pq.write_table(table, f"{unit}/part.parquet", version="2.6")
     rows = read_landing(spark, scratch, "actual_load", nanos=True).selectExpr("unix_micros(ts)").collect()
     assert sorted(r[0] for r in rows) == micros
+
+
+def landed_feeds(spark, folder, times):
+    """A data folder whose feeds each hold one zone's readings at ``times``."""
+    for name, feed in FEEDS.items():
+        more = [None] * (len(feed.measures) - 1)
+        rows = [(t, "A", 100.0 + i % 7, *more, t.year, t.month, t.day) for i, t in enumerate(times)]
+        spark.createDataFrame(rows, feed_schema(feed)).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_series_finer_than_a_minute_have_no_gaps(spark, scratch):
+    start = dt.datetime(2024, 1, 1)
+    folder = landed_feeds(spark, scratch, [start + dt.timedelta(seconds=10 * i) for i in range(50)] + [start + dt.timedelta(hours=5)])
+    assert landing_reports.gap_detection(spark, folder).collect() == []
+    assert landing_reports.completeness_report(spark, folder).collect() == []
+
+
+def test_a_short_history_predicts_nothing(spark, scratch):
+    folder = landed_feeds(spark, scratch, [dt.datetime(2024, 1, 1) + dt.timedelta(hours=i) for i in range(240)])
+    assert models.next_day_load_model(spark, folder).collect() == []
+
+
+def test_ingest_without_readings(spark, scratch):
+    day = dt.date(2024, 1, 1)
+    at = dt.datetime(2024, 1, 1, 6)
+    log = [(i, name, "A", day, at, at, at, "ok" if i else "error", 200, None if i else "down", 1) for i, name in enumerate(FEEDS)]
+    fetches, readings = spark.createDataFrame(log, FETCHES_SCHEMA), spark.createDataFrame([], READINGS_SCHEMA)
+    rows = {r.feed: (r.outcome, r.landed_rows, r.last_error_text) for r in ingest.land_all(fetches, readings, scratch).collect()}
+    assert rows == {name: ("landed", 0, None) if i else ("failed", 0, "down") for i, name in enumerate(FEEDS)}
+    failed = published.read_published(spark, f"{scratch}/reports", "failed_units").collect()
+    assert [row.feed for row in failed] == ["actual_load"]
+
+
+def test_a_second_run_counts_only_what_it_lands(spark, scratch):
+    day, at = dt.date(2024, 1, 1), dt.datetime(2024, 1, 1, 6)
+
+    def land(fetch_id, hours):
+        fetches = spark.createDataFrame([(fetch_id, "actual_load", "A", day, at, at, at, "ok", 200, None, 1)], FETCHES_SCHEMA)
+        rows = [(fetch_id, "A", dt.datetime(2024, 1, 1, h), " ACTUAL  load", None, 1.0) for h in hours]
+        return ingest.land_all(fetches, spark.createDataFrame(rows, READINGS_SCHEMA), scratch).first().landed_rows
+
+    assert (land(1, range(5)), land(2, range(3)), land(3, [])) == (5, 3, 0)
+    assert read_landing(spark, scratch, "actual_load").count() == 3
