@@ -10,9 +10,12 @@ in hash order.
 
 Short lists are merged completely.  In a long list every document is probed
 against its neighbours and the list's first document.  When the links so found
-leave a long list with documents of several groups, all pairs across these
-groups are probed as well, so no link between groups is lost.  Every candidate
-is checked on its whole text.
+leave a long list with documents of several groups, these documents are listed
+again, now by single shingles from the rarest on.  Where two sets first meet in
+that order tells how much they can have in common at most, so families of
+distant copies and documents with one passage in common are told apart without
+their texts, and no link between groups is lost.  Every candidate is checked on
+its whole text.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridstack.llm.columns import row_key, spare_name, stored
@@ -193,6 +196,51 @@ def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int, label:
     return stored(sides.groupBy("left", "right").applyInPandas(check, "a long, b long"), f"{label}-links")
 
 
+def _open_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """(row, node, component, size, shingles) of the documents in ``nodes``, equal sets of one group once."""
+
+    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        row = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            for rows, hashes, sizes in shingle_sets(batch["text"].tolist(), width):
+                found = batch.iloc[rows][["node", "component"]].assign(row=np.arange(row, row + len(sizes)), size=sizes)
+                row += len(sizes)
+                yield found.assign(shingles=np.split(hashes.view(np.int64), np.cumsum(sizes)[:-1]))
+
+    found = docs.join(nodes, "node").mapInPandas(sets, "row long, node long, component long, size long, shingles array<long>")
+    return found.withColumn("tag", F.xxhash64("shingles")).dropDuplicates(["component", "size", "tag"]).drop("tag")
+
+
+def _across(docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``nodes`` (node, component) in different groups that may be similar.
+
+    Shingles are ordered from the rarest to the most frequent.  From the first
+    one that two sets share, each set must have as many left as similar sets of
+    their sizes have in common.
+    """
+    sets = stored(_open_sets(docs, nodes, width), "open-sets")
+    entries = sets.select("row", "size", F.explode("shingles").alias("shingle"))
+    shared = entries.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    # Counted from the most frequent shingle, the place of a shingle is the number that is left from it on.
+    place = Window.partitionBy("row").orderBy(F.desc_nulls_last("n"), "shingle")
+    lists = entries.join(shared, "shingle", "left").withColumn("left", F.row_number().over(place))
+    lists = lists.where(F.col("n").isNotNull() & (F.col("left") * 100 >= F.col("size") * percent)).select("row", "shingle", "left")
+    lists = stored(lists.join(sets.drop("shingles"), "row").drop("row"), "rare-lists")
+
+    # The smaller set of a pair asks.  Members of a list's largest group ask only the others, as most of the list is their own group.
+    groups = lists.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+    largest = groups.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"))
+    lists = lists.join(largest.where("groups > 1").drop("groups"), "shingle").withColumn("inside", F.expr("component = largest")).drop("largest")
+    asking = lists.where(F.col("left") * (100 + percent) >= F.col("size") * 2 * percent)
+    asked = lists.withColumn("inside", F.explode(F.when(F.col("inside"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))))
+    enough = F.least("x.left", "y.left") * (100 + percent) >= (F.col("x.size") + F.col("y.size")) * percent
+    pairs = asking.alias("x").join(
+        asked.alias("y"),
+        F.expr("x.shingle = y.shingle AND x.inside = y.inside AND x.component <> y.component AND x.size <= y.size") & enough,
+    )
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) of every node with links (a, b): the smallest node that it reaches.
 
@@ -228,11 +276,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     entries = merged.where("b IS NULL").select("key", F.col("a").alias("node")).join(groups, "node", "left")
     entries = entries.withColumn("component", F.coalesce("component", "node"))
     mixed_lists = entries.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    entries = stored(entries.join(mixed_lists.select("key"), "key"), "mixed-lists")
-    if not entries.isEmpty():
-        other = entries.select("key", F.col("node").alias("b"), F.col("component").alias("other"))
-        across = entries.join(other, "key").where("component < other").select(F.col("node").alias("a"), "b")
-        groups = components(links.union(_linked(across, docs, width, percent, "across")))
+    nodes = stored(entries.join(mixed_lists, "key", "left_semi").select("node", "component").distinct(), "mixed-lists")
+    if not nodes.isEmpty():
+        groups = components(links.union(_linked(_across(docs, nodes, width, percent), docs, width, percent, "across")))
     found = listed.select("node", "n_shingles").join(groups, "node", "left")
     return found.withColumn("component", F.coalesce("component", "node"))
 

@@ -180,20 +180,62 @@ def test_columns_with_the_helpers_names_stay(docs):
         assert all(row[name] == name for row in found.collect() for name in extra), f
 
 
-def test_near_copies_equal_brute_force(docs, texts):
-    def shingles(text, width=4):
-        words = WORD.findall(lower(text))
-        return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, min(len(words), 1)))}
+def shingles(text, width=4):
+    words = WORD.findall(lower(text))
+    return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, min(len(words), 1)))}
+
 
+def linked(texts):
+    """All pairs of texts that have enough in common, and each text's group, by comparing every text with every other."""
     sets = {i: shingles(t) for i, t in texts.items()}
+    pairs = {(a, b) for a, x in sets.items() for b, y in sets.items() if a < b and x and y and 100 * len(x & y) >= 85 * len(x | y)}
     group = {i: i for i in sets}
-    for _ in sets:
-        for a, x in sets.items():
-            for b, y in sets.items():
-                if x and y and 100 * len(x & y) >= 85 * len(x | y):
-                    group[a] = group[b] = min(group[a], group[b])
+    while any(group[a] != group[b] for a, b in pairs):
+        for a, b in pairs:
+            group[a] = group[b] = min(group[a], group[b])
+    return pairs, {i: (len(s), group[i]) for i, s in sets.items()}
+
+
+def families():
+    """Invented texts: many distant copies of a short and a long text, and many texts around one passage."""
+    rng, fresh = random.Random(8), (f"w{i}" for i in range(10**6))
+    texts = []
+    for size, most in ((60, 3), (300, 12)):
+        base = [next(fresh) for _ in range(size)]
+        for _ in range(90):
+            copy = list(base)
+            for at in rng.sample(range(size), rng.randint(1, most)):
+                copy[at] = next(fresh)
+            texts.append(copy[: size - rng.randint(0, size // 20)])
+    passage = [next(fresh) for _ in range(50)]
+    for _ in range(60):
+        around = [next(fresh) for _ in range(rng.randint(4, 30))]
+        texts.append(around + passage)
+        if rng.random() < 0.3:
+            texts.append([*around, *passage, next(fresh)])
+    rng.shuffle(texts)
+    return {i: " ".join(words) for i, words in enumerate(texts)}
+
+
+def test_near_copies_equal_brute_force(docs, texts):
     found = similar_texts.similar_groups(docs.select(docs.doc_id.alias("node"), "text"), 4, 85).collect()
-    assert {r.node: (r.n_shingles, r.component) for r in found} == {i: (len(s), group[i]) for i, s in sets.items()}
+    assert {r.node: (r.n_shingles, r.component) for r in found} == linked(texts)[1]
+
+
+def test_near_copies_in_long_lists_equal_brute_force(spark):
+    texts = families()
+    docs = spark.createDataFrame(list(texts.items()), "node long, text string").repartition(3)
+    found = similar_texts.similar_groups(docs, 4, 85).collect()
+    assert {r.node: (r.n_shingles, r.component) for r in found} == linked(texts)[1]
+
+
+def test_rare_shingles_find_every_link_and_few_other_pairs(spark):
+    texts = families()
+    docs = spark.createDataFrame(list(texts.items()), "node long, text string")
+    pairs = linked(texts)[0]
+    found = {tuple(r) for r in similar_texts._across(docs, docs.selectExpr("node", "node AS component"), 4, 85).collect()}
+    assert pairs <= found
+    assert len(found) < len(pairs) + len(texts) * 20
 
 
 def test_piece_ids_equal_the_library_and_decode(docs, texts):
