@@ -1,8 +1,7 @@
 """Landing-area jobs: scan with a date range, replace units, expire old units.
 
-Each job first lays the given feed table out as a landing area (one folder
-per zone and logical date, below the session's checkpoint folder) and then
-works on that layout, exactly as it would on a production landing area.
+Each job first lays the given feed table out as a landing area (below the
+session's checkpoint folder) and then works on that layout, exactly as it would on a production landing area.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from gridstack.feeds import ACTUAL_LOAD
 from gridstack.operators import ingest as ing
 from gridstack.plans.common import DEFAULT_AS_OF_DATE
 from gridstack.sources import catalog
-from gridstack.sources.landing import landed_units, landing_columns, read_landing, write_landing
+from gridstack.sources.landing import landing_columns, read_landing, write_landing
 from gridstack.sources.tables import read_feed, read_fetches, read_readings
 
 RETENTION_DAYS = 30
@@ -24,8 +23,7 @@ RETENTION_DAYS = 30
 
 def _laid_out(spark: SparkSession, data_dir: str, feed_name: str) -> str:
     root = session.work_dir(spark, "landing")
-    table = read_feed(spark, data_dir, feed_name)
-    write_landing(table, root, feed_name, landed_units(table).count())
+    write_landing(read_feed(spark, data_dir, feed_name), root, feed_name)
     return root
 
 
@@ -45,8 +43,7 @@ def landing_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _laid_out(spark, data_dir, ACTUAL_LOAD.name)
     fetches, readings = read_fetches(spark, data_dir), read_readings(spark, data_dir)
     resolved = ing.winning_readings(fetches, readings, [ACTUAL_LOAD.name])
-    units = ing.winners(fetches, [ACTUAL_LOAD.name]).count()
-    write_landing(ing.landing_rows(resolved, ACTUAL_LOAD.name), root, ACTUAL_LOAD.name, units)
+    write_landing(ing.landing_rows(resolved, ACTUAL_LOAD.name), root, ACTUAL_LOAD.name)
     return read_landing(spark, root, ACTUAL_LOAD.name)
 
 
