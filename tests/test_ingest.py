@@ -100,6 +100,27 @@ def test_generation_matches_labels_by_name_not_position(spark):
     ]
 
 
+def test_labels_are_matched_for_winning_fetches_alone(spark):
+    log = spark.createDataFrame(
+        [fetch(1, "generation", "DE", "2024-01-01 06:00"), fetch(2, "generation", "DE", "2024-01-01 12:00")], FETCHES_SCHEMA
+    )
+    readings = spark.createDataFrame(
+        [(1, "DE", ts("2024-01-01 00:00"), "Solar", "Actual Aggregated", 9.0)]
+        + [(2, "DE", ts("2024-01-01 00:00"), label, "Actual Aggregated", v) for label, v in (("FOSSIL  GAS", 1.0), (" Fossil Gas", 2.0), ("Marine", 3.0))]
+        + [(2, "DE", None, "Waste", "actual aggregated", 4.0), (2, "DE", ts("2024-01-01 00:15"), "Marine", "Actual Aggregated", 5.0)],
+        READINGS_SCHEMA,
+    )
+    winning = ing.winning_readings(log, readings)
+    rows = ing.landing_rows(winning, "generation")
+    got = rows.select("ts", "fossil_gas_actual_aggregated", "waste_actual_aggregated", "solar_actual_aggregated").collect()
+    assert bag(got) == bag([(ts("2024-01-01 00:00"), 2.0, None, None), (None, None, 4.0, None)])
+    assert [r["landed_rows"] for r in ing.landed_row_counts(winning).collect()] == [2]
+    # Below the join, a filter on labels would run on the readings of every fetch.
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("Join"):].splitlines()
+    assert not [line for line in below if "Filter" in line and "label#" in line]
+
+
 def test_units_without_ok_are_reported(spark):
     log = spark.createDataFrame(
         [
