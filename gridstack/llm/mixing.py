@@ -103,15 +103,22 @@ def shard_quotas(quotas: DataFrame, levels: int = LEVELS, seed: int = SEED) -> D
     return leaves.select("q.source", "shard", "q.n")
 
 
-def mixing_plan(sized: DataFrame, targets: DataFrame, levels: int = LEVELS, seed: int = SEED, most: float = MOST) -> DataFrame:
-    """What the mix takes: (row, pass, shard), a document at most once in a pass.
+def _block(row: Column, seed: int) -> Column:
+    """The block of its source that a document is in."""
+    return F.pmod(F.xxhash64(F.lit(seed), row), F.lit(BLOCKS)).cast("int")
 
-    ``sized`` has ``row`` (its key), ``source`` and ``size`` in words.  Blocks
-    are drawn whole, but for the last one of a source: of that one, documents
-    are taken in hashed order as long as they bring the source nearer to its target.
+
+def _blocked(sized: DataFrame, seed: int) -> DataFrame:
+    return sized.withColumn("of", F.struct("source")).withColumn("block", _block(F.col("row"), seed))
+
+
+def dealt_blocks(sized: DataFrame, targets: DataFrame, levels: int = LEVELS, seed: int = SEED, most: float = MOST) -> DataFrame:
+    """The blocks that the mix draws: (of, block, pass, shard, left, last).
+
+    ``last`` marks the one block of a source and pass that is not taken whole,
+    and ``left`` how many words are still wanted before a block.
     """
-    block = F.pmod(F.xxhash64(F.lit(seed), "row"), F.lit(BLOCKS)).cast("int")
-    sized = sized.withColumn("of", F.struct("source")).withColumn("block", block)
+    sized = _blocked(sized, seed)
     blocks = sized.groupBy("of", "block").agg(F.sum("size").alias("size"))
     passes = F.explode(F.sequence(F.lit(0), F.lit(math.ceil(most) - 1))).alias("pass")
     wanted = targets.select(F.struct("source").alias("of"), "source_size", "target", passes)
@@ -127,13 +134,26 @@ def mixing_plan(sized: DataFrame, targets: DataFrame, levels: int = LEVELS, seed
     dealt = shard_quotas(quotas, levels, seed).where("n > 0").withColumn("of", F.struct("source"))
     dealt = dealt.withColumn("end", F.expr("sum(n) OVER (PARTITION BY of ORDER BY shard)"))
     dealt = dealt.select("of", "shard", F.explode(F.sequence(F.col("end") - F.col("n"), F.col("end") - 1)).alias("place"))
-    drawn = stored(drawn.join(dealt, ["of", "place"]), "dealt-blocks")
+    return stored(drawn.join(dealt, ["of", "place"]).drop("place"), "dealt-blocks")
+
 
-    taken = sized.join(drawn, ["of", "block"])
-    whole = taken.where("NOT last").select("row", "pass", "shard")
-    cut = taken.where("last").withColumn("order", F.xxhash64(F.lit(seed), "row", "pass"))
+def _taken_of_last(sized: DataFrame, drawn: DataFrame, seed: int) -> DataFrame:
+    """What the mix takes of the blocks that it doesn't take whole: (row, pass, shard)."""
+    cut = _blocked(sized, seed).join(drawn.where("last"), ["of", "block"]).withColumn("order", F.xxhash64(F.lit(seed), "row", "pass"))
     cut = cut.withColumn("before", F.expr("sum(size) OVER (PARTITION BY of, pass ORDER BY `order`, row ROWS UNBOUNDED PRECEDING) - size"))
-    return whole.unionByName(cut.where("before + size / 2 <= left").select("row", "pass", "shard"))
+    return cut.where("before + size / 2 <= left").select("row", "pass", "shard")
+
+
+def mixing_plan(sized: DataFrame, targets: DataFrame, levels: int = LEVELS, seed: int = SEED, most: float = MOST) -> DataFrame:
+    """What the mix takes: (row, pass, shard), a document at most once in a pass.
+
+    ``sized`` has ``row`` (its key), ``source`` and ``size`` in words.  Blocks
+    are drawn whole, but for the last one of a source: of that one, documents
+    are taken in hashed order as long as they bring the source nearer to its target.
+    """
+    drawn = dealt_blocks(sized, targets, levels, seed, most)
+    whole = _blocked(sized, seed).join(drawn.where("NOT last"), ["of", "block"]).select("row", "pass", "shard")
+    return whole.unionByName(_taken_of_last(sized, drawn, seed))
 
 
 def sized_documents(docs: DataFrame) -> DataFrame:
@@ -149,12 +169,19 @@ def mix_sources(docs: DataFrame, levels: int = LEVELS, seed: int = SEED) -> Data
     words gives an empty mix.
     """
     sized = sized_documents(docs)
-    plan = mixing_plan(sized, source_targets(sized), levels, seed).distinct()
-    row, place = spare_name(docs, "row"), spare_name(docs, "place")
-    shuffled = F.struct("shard", F.xxhash64(F.lit(seed), "row", "pass"))
-    mixed = docs.withColumn(row, row_key()).join(plan.select(F.col("row").alias(row), shuffled.alias(place)), row)
+    drawn = dealt_blocks(sized, source_targets(sized), levels, seed)
+    partly = stored(_taken_of_last(sized, drawn, seed).distinct(), "partly-taken")
+    row, block, draw, place = (spare_name(docs, name) for name in ("row", "block", "draw", "place"))
+    # A document's block tells where it goes, so texts are shuffled once, into their shards.
+    keyed = docs.withColumn(row, row_key())
+    keyed = keyed.withColumn(block, F.struct(F.struct("source").alias("of"), _block(F.col(row), seed).alias("block")))
+    draws = drawn.select(F.struct("of", "block").alias(block), F.struct("pass", "shard").alias(draw), "last")
+    whole = keyed.join(draws.where("NOT last").drop("last"), block).drop(block)
+    cut = keyed.drop(block).join(partly.select(F.col("row").alias(row), F.struct("pass", "shard").alias(draw)), row)
+    shuffled = F.struct(F.col(draw)["shard"].alias("shard"), F.xxhash64(F.lit(seed), row, F.col(draw)["pass"]))
+    mixed = whole.unionByName(cut).withColumn(place, shuffled)
     # By range, a shard takes as many tasks as its documents need.
-    return mixed.repartitionByRange(place).sortWithinPartitions(place).drop(row, place)
+    return mixed.repartitionByRange(place).sortWithinPartitions(place).drop(row, draw, place)
 
 
 def mixing_report(spark: SparkSession, data_dir: str) -> DataFrame:

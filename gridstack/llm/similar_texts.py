@@ -8,9 +8,11 @@ have differences, so that at least one part is equal in both; each part of each
 document is one entry of an inverted list.  Short sets use their first shingles
 in hash order.
 
-Short lists are merged completely.  In a long list every document is probed
-against its neighbours and the list's first document.  When the links so found
-leave a long list with documents of several groups, these documents are listed
+Similar sets meet in several lists, and documents that only share a passage in
+few.  So a pair is compared only if it may meet in as many lists as sets of its
+sizes must.  Short lists are merged completely.  In a long list every document
+is probed against the list's first document.  When the links so found leave a
+document in enough long lists with documents of several groups, it is listed
 again, now by single shingles from the rarest on.  Where two sets first meet in
 that order tells how much they can have in common at most, so families of
 distant copies and documents with one passage in common are told apart without
@@ -61,9 +63,10 @@ def _small_tops(percent: int) -> np.ndarray:
     return np.array(tops)
 
 
-def list_keys(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the inverted lists that each set is in, and how many each has."""
+def list_keys(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the inverted lists that each set is in, how many each has, and in how many it meets every similar set."""
     found: list[tuple[np.ndarray, np.ndarray]] = []
+    least = np.full(len(sizes), np.iinfo(np.int64).max)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     rank = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     prefix = sizes - -(-sizes * percent // 100) + 1
@@ -88,32 +91,40 @@ def list_keys(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.n
             who = np.repeat(np.arange(len(sizes)), n)
             which = np.arange(len(keys)) - first[who]
             full = keys != 0
+            # Each difference changes one part at most, and no similar set in these lists differs in more places than this.
+            other = np.minimum(tops[np.minimum(band, len(tops) - 1)], sizes * 100 // percent)
+            least = np.minimum(least, np.bincount(who[full], minlength=len(sizes)) - (sizes + other) * (100 - percent) // (100 + percent))
             salt = mixed((band[who] * 1_000_003 + which + 1).astype(np.uint64))
             found.append((who[full], mixed(keys + salt)[full]))
     who, keys = (np.concatenate(x) for x in zip(*found))
     order = np.argsort(who, kind="stable")
-    return keys[order], np.bincount(who, minlength=len(sizes))
+    # Sets that are looked up by single shingles may meet in one list alone.
+    least = np.where(sizes * percent <= SMALL * 100, 1, np.maximum(least, 1))
+    return keys[order], np.bincount(who, minlength=len(sizes)), least
 
 
 def _listed(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(node, n_shingles, same, keys): ``same`` is an earlier row of the batch with an equal set, which has the keys."""
+    """(node, n_shingles, same, least, keys): ``same`` is an earlier row of the batch with an equal set, which has the keys.
+
+    A similar set that isn't equal is in ``least`` or more of the same lists.
+    """
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             nodes = batch["node"].to_numpy()
             for rows, hashes, sizes in shingle_sets(batch["text"].tolist(), width):
-                keys, n = list_keys(hashes, sizes, percent)
+                keys, n, least = list_keys(hashes, sizes, percent)
                 own, first = np.split(keys.view(np.int64), np.cumsum(n)[:-1]), {}
                 ends = np.cumsum(sizes)
                 same = [first.setdefault(hashes[e - s : e].tobytes(), node) if s else node for node, s, e in zip(nodes[rows].tolist(), sizes, ends)]
                 own = [k if a == b else None for k, a, b in zip(own, same, nodes[rows].tolist())]
-                yield pd.DataFrame({"node": nodes[rows], "n_shingles": sizes, "same": same, "keys": own})
+                yield pd.DataFrame({"node": nodes[rows], "n_shingles": sizes, "same": same, "least": least, "keys": own})
 
-    return docs.mapInPandas(listed, "node long, n_shingles long, same long, keys array<long>")
+    return docs.mapInPandas(listed, "node long, n_shingles long, same long, least long, keys array<long>")
 
 
 def _merged(entries: DataFrame) -> DataFrame:
-    """Merge the inverted lists of each partition: pairs (a, b), and entries (key, a) of long lists."""
+    """Merge the inverted lists of each partition: pairs (a, b) with the number of short lists they share, and entries (key, a) of long lists."""
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = [(batch["key"].to_numpy(), batch["node"].to_numpy()) for batch in batches]
@@ -126,17 +137,33 @@ def _merged(entries: DataFrame) -> DataFrame:
         starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         length = np.diff(np.append(starts, len(keys)))
         first, length = np.repeat(starts, length), np.repeat(length, length)
-        pairs = [np.stack([nodes[first], nodes], 1)[length > SHORT_LIST]]
+        long = length > SHORT_LIST
+        # One pair for each entry, however long the list is.
+        pairs = [np.stack([nodes[first], nodes], 1)[long]]
         for k in range(1, SHORT_LIST):
-            together = keys[k:] == keys[:-k]
+            together = (keys[k:] == keys[:-k]) & ~long[k:]
             pairs.append(np.stack([nodes[:-k][together], nodes[k:][together]], 1))
-        pairs = np.unique(np.concatenate(pairs), axis=0)
-        pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-        yield pd.DataFrame({"key": np.zeros(len(pairs), np.int64), "a": pairs[:, 0], "b": pairs[:, 1]})
-        long = length > SHORT_LIST
-        yield pd.DataFrame({"key": keys[long], "a": nodes[long], "b": pd.array([None] * int(long.sum()), "Int64")})
+        pairs = np.concatenate(pairs)
+        pairs, place = np.unique(pairs, axis=0, return_inverse=True)
+        shared = np.bincount(place.ravel()[long.sum() :], minlength=len(pairs))
+        apart = pairs[:, 0] != pairs[:, 1]
+        pairs, shared = pairs[apart], shared[apart]
+        yield pd.DataFrame({"key": np.zeros(len(pairs), np.int64), "a": pairs[:, 0], "b": pairs[:, 1], "shared": shared})
+        yield pd.DataFrame({"key": keys[long], "a": nodes[long], "b": pd.array([None] * int(long.sum()), "Int64"), "shared": 0})
 
-    return entries.repartition("key").mapInPandas(merge, "key long, a long, b long")
+    return entries.repartition("key").mapInPandas(merge, "key long, a long, b long, shared long")
+
+
+def _promising(merged: DataFrame, lists: DataFrame) -> DataFrame:
+    """Pairs (a, b) that may share as many lists as similar sets do; ``lists`` has (node, least, long).
+
+    Only short lists are counted for each pair.  Two sets share at most as many
+    long lists as either is in.
+    """
+    pairs = merged.where("b IS NOT NULL").groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    for side in ("a", "b"):
+        pairs = pairs.join(lists.select(F.col("node").alias(side), F.col("least").alias(f"least_{side}"), F.col("long").alias(f"long_{side}")), side)
+    return pairs.where("shared + least(long_a, long_b) >= greatest(least_a, least_b)").select("a", "b")
 
 
 def _blocks(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -192,7 +219,9 @@ def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int, label:
         ]
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    sides = asking.union(asked).join(docs.select("node", "text"), "node")
+    # The few ids alone are small enough to be sent to the texts, so that only texts of pairs are shuffled.
+    texts = docs.select("node", "text").join(blocks.select("node"), "node", "left_semi")
+    sides = asking.union(asked).join(texts, "node")
     return stored(sides.groupBy("left", "right").applyInPandas(check, "a long, b long"), f"{label}-links")
 
 
@@ -271,12 +300,17 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     listed = stored(_listed(docs, width, percent), "shingle-lists")
     merged = stored(_merged(listed.select(F.explode("keys").alias("key"), "node")), "merged-lists")
     equal = listed.where("same <> node").select(F.col("node").alias("a"), F.col("same").alias("b"))
-    links = equal.union(_linked(merged.where("b IS NOT NULL").select("a", "b"), docs, width, percent, "near"))
+    long = merged.where("b IS NULL").groupBy(F.col("a").alias("node")).agg(F.count("*").alias("long"))
+    lists = listed.groupBy("node").agg(F.min("least").alias("least")).join(long, "node", "left").withColumn("long", F.coalesce("long", F.lit(0)))
+    lists = stored(lists, "list-counts")
+    links = equal.union(_linked(_promising(merged, lists), docs, width, percent, "near"))
     groups = components(links)
     entries = merged.where("b IS NULL").select("key", F.col("a").alias("node")).join(groups, "node", "left")
     entries = entries.withColumn("component", F.coalesce("component", "node"))
     mixed_lists = entries.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    nodes = stored(entries.join(mixed_lists, "key", "left_semi").select("node", "component").distinct(), "mixed-lists")
+    # A pair that was not compared yet shares no other lists than these, so both sets are in enough of them.
+    open_nodes = entries.join(mixed_lists, "key", "left_semi").groupBy("node", "component").agg(F.count("*").alias("open"))
+    nodes = stored(open_nodes.join(lists, "node").where("open >= least").select("node", "component"), "mixed-lists")
     if not nodes.isEmpty():
         groups = components(links.union(_linked(_across(docs, nodes, width, percent), docs, width, percent, "across")))
     found = listed.select("node", "n_shingles").join(groups, "node", "left")

@@ -125,6 +125,12 @@ def test_many_bad_texts_do_not_pass_as_usual(spark):
     assert kept == {i for i in range(240) if i % 3}
 
 
+def test_mix_moves_texts_only_into_their_shards(docs):
+    plan = mixing.mix_sources(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange rangepartitioning" in plan
+    assert "Exchange hashpartitioning" not in plan
+
+
 def test_mix_reaches_its_targets_and_repeats(spark, data_dir):
     rows = mixing.mixing_report(spark, data_dir).collect()
     assert sum({r.source_size: r.target for r in rows}.values()) == pytest.approx(1.5 * sum(r.size for r in rows))
@@ -238,6 +244,24 @@ def test_rare_shingles_find_every_link_and_few_other_pairs(spark):
     assert len(found) < len(pairs) + len(texts) * 20
 
 
+def test_long_list_is_probed_once_for_each_member(spark):
+    entries = spark.createDataFrame([(7, node) for node in range(60)], "key long, node long")
+    rows = similar_texts._merged(entries).collect()
+    assert sorted((r.a, r.b) for r in rows if r.b is not None) == [(0, node) for node in range(1, 60)]
+
+
+def test_texts_that_share_only_a_passage_are_not_compared(spark):
+    """Invented texts of 300 words, a third of them in common."""
+    texts = [(i, " ".join([*(f"w{i}x{k}" for k in range(200)), *(f"p{k}" for k in range(100))])) for i in range(6)]
+    near = [(9, texts[0][1] + " end")]
+    docs = spark.createDataFrame(texts + near, "node long, text string")
+    listed = similar_texts._listed(docs, 4, 85).cache()
+    merged = similar_texts._merged(listed.selectExpr("explode(keys) AS key", "node")).cache()
+    assert merged.where("b IS NOT NULL").select("a", "b").distinct().count() > 1
+    lists = listed.selectExpr("node", "least", "0 AS long")
+    assert [tuple(r) for r in similar_texts._promising(merged, lists).collect()] == [(0, 9)]
+
+
 def test_piece_ids_equal_the_library_and_decode(docs, texts):
     library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     for row in piece_ids.with_piece_ids(docs).collect():
