@@ -19,6 +19,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,11 @@ BLOCK_IDS = 1 << 18
 END_ID = 1
 #: Rows of text for each partition that is written as a file.
 ROWS_PER_FILE = 8192
+#: Stands between words that are encoded together, and how many those are.
+BETWEEN = "|"
+WORDS_AT_ONCE = 1024
+#: For each number of up to 16 bits, how many layouts are too narrow for it.
+_TOO_NARROW = np.searchsorted(np.array([1 << bits for _, bits in LAYOUTS]), np.arange(1 << 16), "right").astype(np.uint8)
 
 
 def pack(ids: np.ndarray) -> np.ndarray:
@@ -41,7 +48,10 @@ def pack(ids: np.ndarray) -> np.ndarray:
     n = len(ids)
     padded = np.concatenate([ids, np.zeros(60, np.uint64)])
     # The first layout wide enough for each id, then for each run of 2, 4, ... ids.
-    widest = [np.searchsorted(np.array([1 << bits for _, bits in LAYOUTS], np.uint64), padded, "right").astype(np.uint8)]
+    if padded.max() < len(_TOO_NARROW):
+        widest = [_TOO_NARROW[padded]]
+    else:
+        widest = [np.searchsorted(np.array([1 << bits for _, bits in LAYOUTS], np.uint64), padded, "right").astype(np.uint8)]
     for step in (1, 2, 4, 8, 16):
         widest.append(np.maximum(widest[-1][:-step], widest[-1][step:]))
     selector = np.zeros(n, np.int8)
@@ -99,26 +109,60 @@ def _word_ids(definition: str) -> WordMemory:
 
     tokenizer = Tokenizer.from_str(definition)
 
+    between = tokenizer.encode(BETWEEN, add_special_tokens=False).ids
+
+    def together(words: list[str]) -> dict[str, bytes]:
+        # Ids are read far faster from one text of many words than from as many texts. A mark shows where each word ends.
+        found, alone = {}, [word for word in words if BETWEEN in word or len(between) != 1]
+        joined = [word for word in words if BETWEEN not in word] if len(between) == 1 else []
+        runs = [joined[i : i + WORDS_AT_ONCE] for i in range(0, len(joined), WORDS_AT_ONCE)]
+        for run, x in zip(runs, tokenizer.encode_batch_fast([f" {BETWEEN} ".join(run) for run in runs], add_special_tokens=False)):
+            ids = np.array(x.ids, np.uint32)
+            marks = (np.flatnonzero(ids == between[0]) * 4).tolist()
+            if len(marks) + 1 != len(run):  # a tokenizer may make the same id of other characters
+                alone += run
+                continue
+            packed = ids.tobytes()
+            found.update((word, packed[start:end]) for word, start, end in zip(run, [0, *(at + 4 for at in marks)], [*marks, len(packed)]))
+        encoded = tokenizer.encode_batch_fast(alone, add_special_tokens=False)
+        return found | {word: array("I", x.ids).tobytes() for word, x in zip(alone, encoded)}
+
     def encode(words: set[str]) -> dict[str, bytes]:
         # A word of plain letters is one unit to the tokenizer's model, once its letters are normalised.
         plain = [word for word in words if word.isascii() and word.isalpha()]
         normal = tokenizer.normalizer.normalize_str(" ".join(plain)).split(" ") if tokenizer.normalizer else plain
         ids = {word: array("I", [token.id for token in tokenizer.model.tokenize(word)]).tobytes() for word in set(normal) if word}
-        other = list(words.difference(plain))
-        found = tokenizer.encode_batch_fast(other, add_special_tokens=False)
-        return dict(zip(plain, map(ids.get, normal))) | {word: array("I", x.ids).tobytes() for word, x in zip(other, found)}
+        return dict(zip(plain, map(ids.get, normal))) | together(list(words.difference(plain)))
 
     # The tokenizer parts letters from the marks after them, except in added tokens such as <|endoftext|>.
     added = tuple(token.content for token in tokenizer.get_added_tokens_decoder().values())
     parts = in_parts(encode, lambda left, right: left.isascii() and left.isalpha(), added)
 
     def encode_utf8(words: set[bytes]) -> dict[bytes, bytes]:
-        found = parts({word.decode() for word in words})
-        return {word.encode(): ids for word, ids in found.items()}
+        texts = {word: word.decode() for word in words}
+        found = parts(set(texts.values()))
+        return {word: found[text] for word, text in texts.items()}
 
     return WordMemory(encode_utf8)
 
 
+def text_ids(texts: list[str | None], memory: WordMemory, end_id: int) -> list[np.ndarray]:
+    """The ids of each text with ``end_id`` behind them.  Distinct words are looked up once, and their ids copied to every place at once."""
+    parted = pc.ascii_split_whitespace(pa.array([text or "" for text in texts], pa.large_string()))
+    words = parted.flatten().dictionary_encode()
+    names = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+    known = memory.learned(set(names))
+    each = [*map(known.__getitem__, names), np.uint32(end_id).tobytes()]
+    ids, sizes = np.frombuffer(b"".join(each), np.uint32), np.fromiter(map(len, each), np.int64, len(each)) // 4
+    # The end of a text is one more word.
+    ends = np.cumsum(pc.list_value_length(parted).to_numpy(zero_copy_only=False))
+    which = np.insert(words.indices.to_numpy(zero_copy_only=False), ends, len(names))
+    n = sizes[which]
+    after = np.cumsum(n)
+    place = np.repeat((np.cumsum(sizes) - sizes)[which] - (after - n), n) + np.arange(after[-1])
+    return np.split(ids[place], after[ends + np.arange(len(ends))][:-1])
+
+
 def write_packed_ids(docs: DataFrame, path: str, tokenizer_path: str | None = None, end_id: int = END_ID) -> None:
     """Tokenize (doc_id, text) and write the packed ids at ``path`` in ascending order of ``doc_id``.
 
@@ -137,10 +181,9 @@ def write_packed_ids(docs: DataFrame, path: str, tokenizer_path: str | None = No
         for batch in batches:
             texts, own_ids = batch["text"].tolist(), batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None).tolist()
             for run in slices(texts):
-                found = _word_ids(definition).results([(text or "").encode().split() for text in texts[run]])
-                for doc_id, ids in zip(own_ids[run], found):
+                for doc_id, ids in zip(own_ids[run], text_ids(texts[run], _word_ids(definition), end_id)):
                     doc_ids.append(doc_id)
-                    parts.append(np.append(np.frombuffer(b"".join(ids), np.uint32), np.uint32(end_id)))
+                    parts.append(ids)
                     held += len(parts[-1])
                     if held >= BLOCK_IDS:
                         yield block()

@@ -57,10 +57,11 @@ def in_parts(compute: Callable[[set[str]], dict], apart: Callable[[str, str], bo
     memory = WordMemory(compute)
 
     def computed(words: set[str]) -> dict:
-        cut = {}
+        cut, text = {}, "\n".join(words)
+        present = [unit for unit in units if unit in text]  # hardly ever any
         for word in words:
             head = word.rstrip(string.punctuation)
-            if head and head != word and apart(head[-1], word[len(head)]) and not any(unit in word for unit in units):
+            if head and head != word and apart(head[-1], word[len(head)]) and not (present and any(unit in word for unit in present)):
                 cut[word] = head, word[len(head) :]
         whole = words.difference(cut)
         found = memory.learned(whole.union(*cut.values()))

@@ -271,6 +271,16 @@ def test_piece_ids_equal_the_library_and_decode(docs, texts):
     assert all(row.restored for row in piece_ids.encoded_documents(docs).collect())
 
 
+def test_words_encoded_together_keep_their_ids():
+    # Made-up texts; the bar also stands between words that are encoded together.
+    texts = ["a|b | c||", None, "Café |", "", "don't x1 | \t\n y2|", "İz J̌ ½ x\u00a0y <|endoftext|>z", "|"]
+    definition = packed_ids.tokenizer_json()
+    tokenizer = Tokenizer.from_str(definition)
+    found = packed_ids.text_ids(texts, packed_ids._word_ids(definition), 1)
+    for text, ids in zip(texts, found, strict=True):
+        assert ids.tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+
+
 def test_packed_ids_come_back(spark, data_dir, texts):
     ids = np.array([0, 1, 49_000, 2**60 - 1, 2**63 + 5, 15 << 60, 7] * 40, np.uint64)
     assert (packed_ids.unpack(packed_ids.pack(ids), len(ids)) == ids).all()
